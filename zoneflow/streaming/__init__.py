@@ -1,0 +1,8 @@
+"""Streaming.
+
+Every job of this library is a bounded full refresh of its tables: the
+migration, the checks and the reports all read complete tables and replace
+their outputs.  None of them has late data, event time or state kept between
+runs, so there is no Structured Streaming job here.  A caller that receives
+edits continuously can run the batch jobs from ``foreachBatch``.
+"""
