@@ -21,7 +21,9 @@ ZONE_VIEW = "zone_publication"
 
 YES, NO = "ja", "nein"
 
-_EMPTY_DOCS = F.array().cast(T.ArrayType(DOCUMENT_ENTRY))
+
+def _empty_docs() -> F.Column:
+    return F.array().cast(T.ArrayType(DOCUMENT_ENTRY))
 
 
 def _with_documents(features: DataFrame, family: str, links: DataFrame, docs: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def _with_documents(features: DataFrame, family: str, links: DataFrame, docs: Da
         F.col("feature").alias("_f"), F.col("dokumente").cast(T.ArrayType(DOCUMENT_ENTRY)).alias("_docs")
     )
     return features.join(lists, features["t_id"] == lists["_f"], "left").withColumn(
-        "dokumente", F.coalesce(F.col("_docs"), _EMPTY_DOCS)
+        "dokumente", F.coalesce(F.col("_docs"), _empty_docs())
     ).drop("_f", "_docs")
 
 

@@ -1,0 +1,8 @@
+-- One row per transfer class with the number of records exported.
+SELECT 'legal_status' AS table_name, 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.Status' AS transfer_class, CAST(count(*) AS BIGINT) AS records FROM legal_status
+UNION ALL SELECT 'reserve_areal', 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.GWSAreal', count(*) FROM reserve_areal
+UNION ALL SELECT 'protection_zone', 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.GWSZone', count(*) FROM protection_zone
+UNION ALL SELECT 'legal_document', 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.Dokument', count(*) FROM legal_document
+UNION ALL SELECT 'sector_area', 'PlanerischerGewaesserschutz_LV95_V1_1.GSBereiche.GSBereich', count(*) FROM sector_area
+UNION ALL SELECT 'areal_document_link', 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.RechtsvorschriftGWSAreal', count(*) FROM areal_document_link
+UNION ALL SELECT 'zone_document_link', 'PlanerischerGewaesserschutz_LV95_V1_1.GWSZonen.RechtsvorschriftGWSZone', count(*) FROM zone_document_link
