@@ -1,6 +1,6 @@
 """Reading and writing tables as Parquet folders.
 
-Every read uses a declared schema.  Writers follow the reference's transfer
+Every read uses a declared schema.  Writers follow the usual transfer
 semantics: *replace* empties a table and loads it, *append* adds rows by column
 name, *clear* empties tables, *create* makes a table only when it is absent.
 
