@@ -9,9 +9,18 @@ def test_assign_ids_dense_and_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
     a = assign_ids(df, ["k"], 100, buckets=13)
     b = assign_ids(df.repartition(11), ["k"], 100, buckets=13)
-    rows = a.agg(F.min("t_id"), F.max("t_id"), F.countDistinct("t_id")).first()
+    rows = a.df.agg(F.min("t_id"), F.max("t_id"), F.countDistinct("t_id")).first()
     assert tuple(rows) == (100, 5099, 5000)
-    assert a.exceptAll(b).count() == 0
+    assert (a.count, a.rows, a.end) == (5000, 5000, 5100)
+    assert a.df.exceptAll(b.df).count() == 0
+
+
+def test_weighted_ids_reserve_consecutive_ranges(spark):
+    df = spark.createDataFrame([(k, k % 4) for k in range(1, 300)], "k bigint, n bigint").filter("n > 0")
+    got = assign_ids(df, ["k"], 1, id_col="first", weight="n", buckets=5)
+    spans = sorted((r.first, r.first + r.n) for r in got.df.collect())
+    assert spans[0][0] == 1 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+    assert spans[-1][1] == got.end and got.count == sum(k % 4 for k in range(1, 300))
 
 
 def test_positions_follow_order_with_nulls_last(spark):

@@ -44,8 +44,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _migration(spark: SparkSession, root: str, persist: bool = True) -> Migration:
-    return migrate(_legacy(spark, root), persist=persist)
+def _migration(spark: SparkSession, root: str) -> Migration:
+    return migrate(_legacy(spark, root))
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
@@ -67,8 +67,8 @@ def migrate_sectors(spark: SparkSession, root: str) -> DataFrame:
 
     legacy = _legacy(spark, root)
     folder = new_run_folder(spark, "sectors")
-    sectors = _write_and_read(spark, build(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"]),
-                              f"{folder}/sector_parts.parquet")
+    built, _ = build(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"])
+    sectors = _write_and_read(spark, built, f"{folder}/sector_parts.parquet")
     io.replace_table(io.conform(sectors, schemas.SECTOR_AREA), io.table_path(folder, "sector_area"))
     return sectors
 
@@ -103,6 +103,13 @@ def migrate_areals(spark: SparkSession, root: str) -> DataFrame:
     return _write_family(spark, root, "areal")
 
 
+def missing_decree_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Current zone and areal rows that a migration would stop on."""
+    from zoneflow.plans.migrate import missing_decree_dates as find
+
+    return find(_table(spark, root, "legacy_zone_areal"))
+
+
 def decree_status(spark: SparkSession, root: str) -> DataFrame:
     m = _migration(spark, root)
     cols = ["family", "rrb_id", "rrbnr", "rechtsstatus", "rechtskraftdatum", "t_id"]

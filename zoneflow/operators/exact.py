@@ -63,34 +63,27 @@ class GeometryColumn:
         p0, p1 = self.part_off[i], self.part_off[i + 1]
         if p1 <= p0:
             return None
-        xs1, ys1, xs2, ys2, eparts, rx, ry, rparts = [], [], [], [], [], [], [], []
-        for part in range(p0, p1):
-            for ring in range(self.ring_off[part], self.ring_off[part + 1]):
-                v0, v1 = self.vert_off[ring], self.vert_off[ring + 1]
-                if v1 <= v0:
-                    continue
-                x = self.x[v0:v1]
-                y = self.y[v0:v1]
-                # consecutive edges plus the closing edge (zero-length when closed)
-                xs1.append(x)
-                ys1.append(y)
-                xs2.append(np.roll(x, -1))
-                ys2.append(np.roll(y, -1))
-                eparts.append(np.full(v1 - v0, part - p0, dtype=np.int64))
-                rx.append(x[0])
-                ry.append(y[0])
-                rparts.append(part - p0)
-        if not xs1:
+        r0, r1 = self.ring_off[p0], self.ring_off[p1]
+        starts = self.vert_off[r0:r1]
+        ends = self.vert_off[r0 + 1:r1 + 1]
+        sizes = ends - starts
+        keep = sizes > 0
+        if not keep.any():
             return None
+        starts, ends, sizes = starts[keep], ends[keep], sizes[keep]
+        ring_part = np.searchsorted(self.ring_off[p0:p1 + 1], np.arange(r0, r1)[keep], side="right") - 1
+        # vertex indices of the kept rings, in order, and the ring each belongs to
+        member = np.repeat(np.arange(sizes.size), sizes)
+        ends_cum = np.cumsum(sizes)
+        idx = np.arange(ends_cum[-1]) + np.repeat(starts - (ends_cum - sizes), sizes)
+        # each vertex's successor on its ring; the last vertex closes back to the first
+        nxt = idx + 1
+        nxt[ends_cum - 1] = starts
+        x, y = self.x, self.y
         return Geometry(
-            np.concatenate(xs1),
-            np.concatenate(ys1),
-            np.concatenate(xs2),
-            np.concatenate(ys2),
-            np.concatenate(eparts),
-            np.asarray(rx, dtype=np.float64),
-            np.asarray(ry, dtype=np.float64),
-            np.asarray(rparts, dtype=np.int64),
+            x[idx], y[idx], x[nxt], y[nxt],
+            ring_part[member].astype(np.int64),
+            x[starts], y[starts], ring_part.astype(np.int64),
             p1 - p0,
         )
 
@@ -182,7 +175,10 @@ def edges_meet(a: Geometry, b: Geometry) -> bool:
 def points_inside(px: np.ndarray, py: np.ndarray, g: Geometry) -> bool:
     """Whether any of the points is inside ``g`` by the even-odd rule of some part.
 
-    Only called when no boundary contact exists, so no point lies on a ring.
+    For a point off every ring the parity is exact.  A point on a ring may
+    count either way, and a true answer is still right there, since the
+    ring belongs to the region; a false one leaves the contact to
+    ``edges_meet``.
     """
     x1, y1, x2, y2 = (v[None, :] for v in (g.x1, g.y1, g.x2, g.y2))
     qx, qy = px[:, None], py[:, None]
@@ -202,18 +198,34 @@ def points_inside(px: np.ndarray, py: np.ndarray, g: Geometry) -> bool:
 
 
 def intersects(a: Geometry | None, b: Geometry | None) -> bool:
-    """Whether the closed regions of two geometries share at least one point."""
+    """Whether the closed regions of two geometries share at least one point.
+
+    Each test below only answers true when the regions do share a point, and
+    together they are complete, so the cheap containment tests run first.
+    """
     if a is None or b is None:
         return False
-    if edges_meet(a, b):
+    if points_inside(a.ring_x, a.ring_y, b) or points_inside(b.ring_x, b.ring_y, a):
         return True
-    return points_inside(a.ring_x, a.ring_y, b) or points_inside(b.ring_x, b.ring_y, a)
+    return edges_meet(a, b)
 
 
-def intersects_column(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Row-wise ``intersects`` of two aligned Arrow geometry columns."""
+def intersects_column(left: pa.Array, right: pa.Array, right_keys: list | None = None) -> np.ndarray:
+    """Row-wise ``intersects`` of two aligned Arrow geometry columns.
+
+    ``right_keys`` (one hashable key per row) lets repeated right geometries
+    be prepared once per batch.
+    """
     lc, rc = GeometryColumn(left), GeometryColumn(right)
     out = np.zeros(len(left), dtype=bool)
+    cache: dict = {}
     for i in range(len(left)):
-        out[i] = intersects(lc.get(i), rc.get(i))
+        if right_keys is None:
+            g = rc.get(i)
+        else:
+            k = right_keys[i]
+            if k not in cache:
+                cache[k] = rc.get(i)
+            g = cache[k]
+        out[i] = intersects(lc.get(i), g)
     return out

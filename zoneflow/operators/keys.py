@@ -2,10 +2,12 @@
 
 ``assign_ids`` gives dense ids ``start .. start + n - 1`` that depend only on
 the rows, never on partitioning or timing, so every reader of a plan sees the
-same ids.  Rows are spread over hash buckets of their (unique) order key; a
-small table of bucket counts is prefix-summed and broadcast; each bucket then
-numbers its rows with ``row_number``.  The only global step runs over the
-bucket counts, not over rows.
+same ids, also after a lost executor recomputes part of it.  Rows are spread
+over hash buckets of their (unique) order key; one aggregation counts the
+rows per bucket, and that small table (one row per bucket) is prefix-summed
+and broadcast back; each bucket then numbers its own rows with a running
+sum.  A row may take several consecutive ids (``weight``), so one legacy row
+can reserve the ids of all its polygon parts.
 
 ``positions`` is the same idea for a real global order: buckets are ranges of
 the sort key, so bucket offsets follow the order.
@@ -14,8 +16,9 @@ the sort key, so bucket offsets follow the order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.session import checkpoint_root, shuffle_partitions
@@ -24,37 +27,66 @@ _BUCKET = "_id_bucket"
 _OFFSET = "_id_offset"
 
 
+@dataclass
+class Numbered:
+    """A numbered frame and the id range it uses."""
+
+    df: DataFrame
+    start: int
+    count: int
+    rows: int
+
+    @property
+    def end(self) -> int:
+        return self.start + self.count
+
+
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _bucket_offsets(tagged: DataFrame) -> DataFrame:
-    """Rows before each bucket, computed over the small bucket-count table."""
-    counts = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+def _offsets(spark: SparkSession, tagged: DataFrame, weight: Column) -> tuple[DataFrame, int, int]:
+    """Ids used before each bucket, from one aggregation over at most ``buckets`` groups."""
+    counts = sorted(
+        (r[0], int(r[1] or 0), int(r[2]))
+        for r in tagged.groupBy(_BUCKET).agg(F.sum(weight), F.count(F.lit(1))).collect()
+    )
+    rows, total, n_rows = [], 0, 0
+    for bucket, used, n in counts:
+        rows.append((bucket, total))
+        total += used
+        n_rows += n
+    offsets = spark.createDataFrame(rows, f"{_BUCKET} bigint, {_OFFSET} bigint")
+    return offsets, total, n_rows
 
 
 def assign_ids(
     df: DataFrame,
     order_by: Sequence[str | Column],
-    start: int | Column,
+    start: int,
     id_col: str = "t_id",
+    weight: str | None = None,
     buckets: int | None = None,
-) -> DataFrame:
-    """Add dense, reproducible ids.  ``order_by`` must be unique per row."""
+) -> Numbered:
+    """Dense, reproducible ids; ``order_by`` must be unique per row.
+
+    With ``weight`` a row reserves that many consecutive ids and ``id_col``
+    is the first of them.
+    """
+    spark = df.sparkSession
     keys = _cols(order_by)
-    n_buckets = buckets or max(8, 4 * shuffle_partitions(df.sparkSession))
+    n_buckets = buckets or max(8, 4 * shuffle_partitions(spark))
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     tagged = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-    offsets = _bucket_offsets(tagged)
-    within = Window.partitionBy(_BUCKET).orderBy(*keys)
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
-    return (
-        tagged.withColumn("_rn", F.row_number().over(within))
+    offsets, total, n_rows = _offsets(spark, tagged, w)
+    within = Window.partitionBy(_BUCKET).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (
+        tagged.withColumn("_before", F.sum(w).over(within) - w)
         .join(F.broadcast(offsets), _BUCKET)
-        .withColumn(id_col, (start_col + F.col(_OFFSET) + F.col("_rn") - 1).cast("bigint"))
-        .drop(_BUCKET, _OFFSET, "_rn")
+        .withColumn(id_col, (F.lit(int(start)) + F.col(_OFFSET) + F.col("_before")).cast("bigint"))
+        .drop(_BUCKET, _OFFSET, "_before")
     )
+    return Numbered(numbered, int(start), total, n_rows)
 
 
 def positions(
@@ -72,9 +104,9 @@ def positions(
     spark = df.sparkSession
     checkpoint_root(spark)
     n_buckets = buckets or max(1, shuffle_partitions(spark))
-    ranged = df.repartitionByRange(n_buckets, *order_by).withColumn(_BUCKET, F.spark_partition_id())
+    ranged = df.repartitionByRange(n_buckets, *order_by).withColumn(_BUCKET, F.spark_partition_id().cast("bigint"))
     ranged = ranged.checkpoint(eager=True)
-    offsets = _bucket_offsets(ranged)
+    offsets, _, _ = _offsets(spark, ranged, F.lit(1).cast("bigint"))
     within = Window.partitionBy(_BUCKET).orderBy(*order_by)
     return (
         ranged.withColumn("_rn", F.row_number().over(within))

@@ -88,12 +88,13 @@ def candidate_pairs(
     return joined.filter(overlap & home)
 
 
-def _exact_filter(keys: Sequence[str], left_geom: str, right_geom: str):
+def _exact_filter(keys: Sequence[str], right_keys: Sequence[str], left_geom: str, right_geom: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            hit = exact.intersects_column(batch.column(left_geom), batch.column(right_geom))
+            rk = list(zip(*[batch.column(k).to_pylist() for k in right_keys])) if right_keys else None
+            hit = exact.intersects_column(batch.column(left_geom), batch.column(right_geom), rk)
             kept = batch.select(list(keys)).filter(pa.array(hit))
             if kept.num_rows:
                 yield kept
@@ -120,12 +121,13 @@ def spatial_join(
     if cell_size is None:
         cell_size = median_extent(right, right_geom) or 1000.0
         cell_size = max(float(cell_size), 1e-6)
-    keys = [c for c in left.columns if c != left_geom] + [c for c in right.columns if c != right_geom]
+    right_keys = [c for c in right.columns if c != right_geom]
+    keys = [c for c in left.columns if c != left_geom] + right_keys
     pairs = candidate_pairs(left, right, left_geom, right_geom, cell_size, broadcast_right).select(
         *keys, left_geom, right_geom
     )
     out_schema = T.StructType([f for f in pairs.schema.fields if f.name in keys])
-    return pairs.mapInArrow(_exact_filter(keys, left_geom, right_geom), out_schema)
+    return pairs.mapInArrow(_exact_filter(keys, right_keys, left_geom, right_geom), out_schema)
 
 
 def spatial_semi_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,

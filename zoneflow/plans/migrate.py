@@ -7,12 +7,21 @@ The plan per family (zones, areals):
 2. group the rows, before any geometry work, into one in-force status per
    decree: ``groupBy(rrb_id, rrbnr).max(rrb_date)`` with map-side combine, so a
    decree holding a large share of rows is no hot spot;
-3. split every geometry into one row per polygon part (``posexplode``);
-4. number statuses and parts densely (``assign_ids``), attach each part's
-   status id with an equi-join on ``rrb_id`` (broadcast when the counted
-   status table is small, otherwise a shuffle join with AQE skew splitting);
-5. derive the three documents per status and three links per part
-   arithmetically from those ids, so neither needs a join or a numbering pass.
+3. build a key table with one small row per legacy row: its part count, the
+   first id of its parts (``assign_ids`` weighted by the part count) and its
+   status id (equi-join on ``rrb_id``; broadcast when the counted status table
+   is small, otherwise a shuffle join that AQE splits on skew);
+4. join the key table back to the geometry rows once and split every
+   geometry into one row per polygon part (``posexplode``): part ids are the
+   row's first id plus the part position, so the geometry is shuffled at most
+   once and not at all while the key table fits a broadcast;
+5. derive the three documents per status and the three links per part
+   arithmetically from the ids, links straight from the key table, so neither
+   needs a join, a numbering pass or the geometry.
+
+Ids depend only on the rows, so recomputing any of these frames gives the same
+ids; the key tables are checkpointed anyway, since both the feature and the
+link writes read them and recomputing them would scan the geometry again.
 
 Ids follow one key space: sectors first, then per family a block of statuses,
 parts, documents (3 per status) and links (3 per part).
@@ -31,8 +40,8 @@ from zoneflow.functions import text
 from zoneflow.operators.keys import assign_ids
 from zoneflow.sources.tables import conform
 
-# A status table up to this many rows is broadcast to the part side.
-STATUS_BROADCAST_ROWS = 1_000_000
+# A status or key table up to this many rows is broadcast to the larger side.
+BROADCAST_ROWS = 1_000_000
 
 # Document kinds created for every decree: (kind, art, titel, carries the number).
 DOCUMENT_KINDS = (
@@ -76,6 +85,18 @@ def dump_parts(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
     )
 
 
+def missing_decree_dates(legacy_zone_areal: DataFrame) -> DataFrame:
+    """Current zone and areal rows without decree date: the rows that stop a migration."""
+    rows = current_rows(legacy_zone_areal).filter(F.col("zone").isNotNull() & F.col("rrb_date").isNull())
+    return rows.select(
+        F.when(F.col("zone") == F.lit("SARE"), F.lit("areal")).otherwise(F.lit("zone")).alias("family"),
+        "ogc_fid",
+        "zone",
+        "rrbnr",
+        "new_date",
+    )
+
+
 def with_decree_key(df: DataFrame) -> DataFrame:
     return df.withColumn("rrb_id", text.decree_key(F.col("rrb_date"), F.col("rrbnr")))
 
@@ -134,17 +155,21 @@ def expand_documents(status: DataFrame, doc_base: int, status_base: int) -> Data
     )
 
 
-def link_documents(features: DataFrame, family: str, link_base: int, feature_base: int,
+def link_documents(row_keys: DataFrame, family: str, link_base: int, feature_base: int,
                    doc_base: int, status_base: int) -> DataFrame:
-    """Three links per part, to the three documents of its decree."""
+    """Three links per part, to the three documents of its decree, from the key table alone."""
     kinds = F.array(*[F.lit(k) for k, *_ in DOCUMENT_KINDS])
-    return features.select(
+    parts = row_keys.select(
+        "ogc_fid", "rrb_id", "first_id", "astatus",
+        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("_pos"),
+    )
+    return parts.select(
         F.lit(family).alias("family"),
         "ogc_fid",
-        "partindex",
+        (F.col("_pos") + 1).cast("int").alias("partindex"),
         F.explode(kinds).alias("kind"),
         "rrb_id",
-        F.col("t_id").alias("_fid"),
+        (F.col("first_id") + F.col("_pos")).alias("_fid"),
         F.col("astatus").alias("_sid"),
     ).select(
         "family",
@@ -158,7 +183,7 @@ def link_documents(features: DataFrame, family: str, link_base: int, feature_bas
         (F.lit(doc_base) + F.lit(3) * (F.col("_sid") - F.lit(status_base)) + F.col("kind") - 1)
         .cast("bigint")
         .alias("rechtsvorschrift"),
-        F.col("_fid").alias("feature"),
+        F.col("_fid").cast("bigint").alias("feature"),
     )
 
 
@@ -180,18 +205,32 @@ class Family:
         return self.start + 4 * self.n_status + 4 * self.n_features
 
 
-def _materialize(df: DataFrame, persist: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if persist else df
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a side whose counted size is below the bound."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
 
+def part_count(geom: str) -> F.Column:
+    """Polygon parts of a geometry; 0 for NULL or empty ones."""
+    return F.coalesce(F.size(F.col(geom).getField("polys")), F.lit(0))
 
-def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, persist: bool = False) -> Family:
+
+def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int) -> Family:
     """Build status, features, documents and links of one family from the legacy table."""
     rows = current_rows(legacy_zone_areal)
     rows = zone_rows(rows) if family == "zone" else areal_rows(rows)
     kept = with_decree_key(require_decree_date(rows))
 
-    status = _materialize(assign_ids(decree_groups(kept, family), ["rrb_id", "rrbnr"], start), persist)
-    n_status = status.count()
+    numbered_status = assign_ids(decree_groups(kept, family), ["rrb_id", "rrbnr"], start)
+    status = numbered_status.df
+    n_status = numbered_status.count
+    feature_base = start + n_status
+
+    counted = kept.select("ogc_fid", "rrb_id", part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0)
+    numbered = assign_ids(counted, ["ogc_fid"], feature_base, id_col="first_id", weight="n_parts")
+    status_keys = _small(status.select("rrb_id", F.col("t_id").alias("astatus")), n_status)
+    row_keys = numbered.df.join(status_keys, "rrb_id").checkpoint(eager=True)
+    n_features = numbered.count
 
     if family == "zone":
         typ = text.recode(F.col("zone"), text.ZONE_CODES, text.UNMAPPED_ZONE)
@@ -199,42 +238,31 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, persis
     else:
         typ = F.lit(text.AREAL_TYPE)
         old_law = F.lit(False)
-    parts = dump_parts(
-        kept.select("ogc_fid", "rrb_id", typ.alias("typ"), old_law.alias("istaltrechtlich"), "wkb_geometry"),
-        "wkb_geometry",
-        ["ogc_fid", "rrb_id", "typ", "istaltrechtlich"],
-    )
-    feature_base = start + n_status
-    numbered = assign_ids(parts, ["ogc_fid", "partindex"], feature_base)
-    status_keys = status.select("rrb_id", F.col("t_id").alias("astatus"))
-    if n_status <= STATUS_BROADCAST_ROWS:
-        status_keys = F.broadcast(status_keys)
-    features = _materialize(
-        numbered.join(status_keys, "rrb_id").select(
-            "ogc_fid",
-            "partindex",
-            "t_id",
-            "typ",
-            "istaltrechtlich",
-            text.lineage_note(F.col("ogc_fid"), F.col("partindex")).alias("bemerkungen"),
-            F.lit(text.LANGUAGE).alias("bemerkungen_lang"),
-            "rrb_id",
-            "astatus",
-            "geometrie",
-        ),
-        persist,
+    geo_rows = kept.select("ogc_fid", typ.alias("typ"), old_law.alias("istaltrechtlich"), "wkb_geometry")
+    joined = geo_rows.join(_small(row_keys.select("ogc_fid", "rrb_id", "first_id", "astatus"), numbered.rows), "ogc_fid")
+    parts = dump_parts(joined, "wkb_geometry", ["ogc_fid", "rrb_id", "typ", "istaltrechtlich", "first_id", "astatus"])
+    features = parts.select(
+        "ogc_fid",
+        "partindex",
+        (F.col("first_id") + F.col("partindex") - 1).cast("bigint").alias("t_id"),
+        "typ",
+        "istaltrechtlich",
+        text.lineage_note(F.col("ogc_fid"), F.col("partindex")).alias("bemerkungen"),
+        F.lit(text.LANGUAGE).alias("bemerkungen_lang"),
+        "rrb_id",
+        "astatus",
+        "geometrie",
     )
-    n_features = features.count()
 
     doc_base = feature_base + n_features
     link_base = doc_base + 3 * n_status
     documents = expand_documents(status, doc_base, start)
-    links = link_documents(features, family, link_base, feature_base, doc_base, start)
+    links = link_documents(row_keys, family, link_base, feature_base, doc_base, start)
     return Family(family, status, features, documents, links, n_status, n_features, start)
 
 
-def sector_parts(inflow: DataFrame, protection: DataFrame) -> DataFrame:
-    """Current inflow (fully inside the canton) and protection sectors, one row per part."""
+def sector_rows(inflow: DataFrame, protection: DataFrame) -> DataFrame:
+    """Current inflow (fully inside the canton) and protection sectors with recoded types."""
     gszustr = current_rows(inflow).filter(F.col("im_kanton") == F.lit(1.0)).select(
         F.lit("gszustr").alias("source_table"),
         "ogc_fid",
@@ -247,23 +275,28 @@ def sector_parts(inflow: DataFrame, protection: DataFrame) -> DataFrame:
         text.recode(F.col("zone"), text.PROTECTION_CODES, text.UNMAPPED_ZONE).alias("typ"),
         "wkb_geometry",
     )
-    return dump_parts(gszustr.unionByName(gsab), "wkb_geometry", ["source_table", "ogc_fid", "typ"])
-
-
-def migrate_sectors(inflow: DataFrame, protection: DataFrame, start: int = 1) -> DataFrame:
-    """Single-polygon sectors with recoded types, lineage remark and dense ids."""
-    parts = sector_parts(inflow, protection)
-    numbered = assign_ids(parts, ["source_table", "ogc_fid", "partindex"], start)
-    return numbered.select(
+    return gszustr.unionByName(gsab)
+
+
+def migrate_sectors(inflow: DataFrame, protection: DataFrame, start: int = 1) -> tuple[DataFrame, int]:
+    """Single-polygon sectors with recoded types, lineage remark and dense ids; also the ids used."""
+    rows = sector_rows(inflow, protection)
+    keys = ["source_table", "ogc_fid"]
+    counted = rows.select(*keys, part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0)
+    numbered = assign_ids(counted, keys, start, id_col="first_id", weight="n_parts")
+    row_keys = numbered.df.select(*keys, "first_id").checkpoint(eager=True)
+    parts = dump_parts(rows.join(_small(row_keys, numbered.rows), keys), "wkb_geometry", [*keys, "typ", "first_id"])
+    sectors = parts.select(
         "source_table",
         "ogc_fid",
         "partindex",
-        "t_id",
+        (F.col("first_id") + F.col("partindex") - 1).cast("bigint").alias("t_id"),
         "typ",
         text.lineage_note(F.col("ogc_fid"), F.col("partindex"), F.col("source_table")).alias("bemerkungen"),
         F.lit(text.LANGUAGE).alias("bemerkungen_lang"),
         "geometrie",
     )
+    return sectors, numbered.count
 
 
 @dataclass
@@ -306,12 +339,9 @@ class Migration:
         ]
 
 
-def migrate(legacy: dict[str, DataFrame], start: int = 1, persist: bool = False) -> Migration:
+def migrate(legacy: dict[str, DataFrame], start: int = 1) -> Migration:
     """Sectors, then zones, then areals, in one key space starting at ``start``."""
-    sectors = migrate_sectors(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"], start)
-    if persist:
-        sectors = sectors.checkpoint(eager=True)
-    n_sectors = sectors.count()
-    zones = migrate_family(legacy["legacy_zone_areal"], "zone", start + n_sectors, persist)
-    areals = migrate_family(legacy["legacy_zone_areal"], "areal", zones.next_start, persist)
+    sectors, n_sectors = migrate_sectors(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"], start)
+    zones = migrate_family(legacy["legacy_zone_areal"], "zone", start + n_sectors)
+    areals = migrate_family(legacy["legacy_zone_areal"], "areal", zones.next_start)
     return Migration(sectors, n_sectors, zones, areals)
