@@ -137,3 +137,29 @@ def test_join_plan_has_no_cartesian_product(spark, capsys):
         plan = capsys.readouterr().out
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "MapInArrow" in plan and ("BroadcastHashJoin" in plan) == broadcast
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_join_with_shapes_on_coarser_grid_levels(spark, broadcast):
+    # with cells of 0.5, boxes of 100 live one level up and boxes of 1000 two levels up
+    left = [(1, polygon(square(0, 0, 1, 1))), (2, polygon(square(-50, -50, 50, 50))),
+            (3, polygon(square(-500, -500, 500, 500), square(-400, -400, 400, 400))),
+            (4, polygon(square(450, 0, 451, 1))), (5, polygon(square(200, 200, 201, 201))),
+            (6, polygon(ring([(-600, 0), (600, 1), (-600, 2)])))]
+    right = [(10, polygon(square(0.5, 0.5, 2, 2))), (11, polygon(square(-300, -300, 300, 300))),
+             (12, polygon(square(-2000, -2000, 2000, 2000), square(-1000, -1000, 1000, 1000))),
+             (13, polygon(square(449, -1, 452, 0))), (14, polygon(square(199, 199, 200, 200)))]
+    got = {
+        (r["l"], r["r"])
+        for r in spatial_join(_frame(spark, left, "l"), _frame(spark, right, "r").withColumnRenamed("g", "h"),
+                              "g", "h", cell_size=0.5, broadcast_right=broadcast).collect()
+    }
+    t = pa.array([BASE]).type
+    expected = {
+        (li, ri)
+        for (li, lg), (ri, rg) in itertools.product(left, right)
+        if intersects_column(pa.array([lg], type=t), pa.array([rg], type=t))[0]
+    }
+    assert got == expected
+    assert {(2, 10), (2, 11), (4, 13), (5, 14), (6, 11)} <= got
+    assert (3, 11) not in got and (1, 12) not in got  # strictly inside a hole

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions import text
 from zoneflow.operators import documents as docs_ops
+from zoneflow.operators.joins import join_small
 from zoneflow.operators.spatial import spatial_join
 
 
@@ -34,7 +35,7 @@ def incomplete_features(model: dict[str, DataFrame]) -> DataFrame:
     bad = docs_ops.count_mismatch(feature_document_counts(model)).select(
         F.col("family").alias("typ"), F.col("feature").alias("t_id"), "doc_count", "title_count", "url_count"
     )
-    return feature_geometries(model).join(bad, ["typ", "t_id"]).select(
+    return join_small(feature_geometries(model), bad, ["typ", "t_id"]).select(
         "typ", "t_id", "doc_count", "title_count", "url_count", "geometrie"
     )
 
