@@ -72,7 +72,7 @@ def check_references(child: DataFrame, table: str, fk: str, parent: DataFrame, p
                      id_col: str = "t_id") -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent key."""
     keys = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    dangling = child.filter(F.col(fk).isNotNull()).join(keys, child[fk] == keys["_k"], "left_anti")
+    dangling = child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_k"), "left_anti")
     return violations(dangling, table, id_col, fk, "reference", ERROR, F.col(fk))
 
 
@@ -108,7 +108,7 @@ def check_cantonal_type(zones: DataFrame, table: str = "protection_zone") -> Dat
 def check_multiplicity(features: DataFrame, table: str, links: DataFrame, fk: str) -> DataFrame:
     """Features that no link row names (the link's document may be missing)."""
     linked = links.select(F.col(fk).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    lonely = features.join(linked, features["t_id"] == linked["_k"], "left_anti")
+    lonely = features.join(linked, F.col("t_id") == F.col("_k"), "left_anti")
     return violations(lonely, table, "t_id", "documents", "multiplicity", ERROR)
 
 

@@ -45,7 +45,7 @@ def resolve_reference(df: DataFrame, fk: str, parent: DataFrame, columns: Sequen
                       found: str = "found") -> DataFrame:
     """Left join to the parent row named by ``fk``; ``found`` tells whether it exists."""
     p = parent.select(F.col("t_id").alias("_pk"), F.lit(True).alias("_found"), *columns)
-    return df.join(p, df[fk] == p["_pk"], "left").withColumn(
+    return df.join(p, F.col(fk) == F.col("_pk"), "left").withColumn(
         found, F.coalesce(F.col("_found"), F.lit(False))
     ).drop("_pk", "_found")
 
@@ -94,7 +94,7 @@ def nest_children(parent: DataFrame, children: DataFrame, fk: str, name: str,
         .groupBy(F.col(fk).alias("_parent"))
         .agg(F.array_sort(F.collect_list(F.struct(F.col(order), F.col("t_id"), *[F.col(f) for f in fields]))).alias("_kids"))
     )
-    return parent.join(lists, parent["t_id"] == lists["_parent"], "left").withColumn(
+    return parent.join(lists, F.col("t_id") == F.col("_parent"), "left").withColumn(
         name, F.coalesce(F.col("_kids"), F.array().cast(lists.schema["_kids"].dataType))
     ).drop("_parent", "_kids")
 

@@ -30,14 +30,14 @@ def _with_documents(features: DataFrame, family: str, links: DataFrame, docs: Da
     lists = docs_ops.document_lists(links, docs).filter(F.col("family") == F.lit(family)).select(
         F.col("feature").alias("_f"), F.col("dokumente").cast(T.ArrayType(DOCUMENT_ENTRY)).alias("_docs")
     )
-    return features.join(lists, features["t_id"] == lists["_f"], "left").withColumn(
+    return features.join(lists, F.col("t_id") == F.col("_f"), "left").withColumn(
         "dokumente", F.coalesce(F.col("_docs"), _empty_docs())
     ).drop("_f", "_docs")
 
 
 def _with_effective_date(features: DataFrame, status: DataFrame) -> DataFrame:
     s = status.select(F.col("t_id").alias("_s"), F.col("rechtskraftdatum"))
-    return features.join(s, features["astatus"] == s["_s"], "left").drop("_s")
+    return features.join(s, F.col("astatus") == F.col("_s"), "left").drop("_s")
 
 
 def compliance(istaltrechtlich) -> F.Column:
