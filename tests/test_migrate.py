@@ -128,3 +128,19 @@ def test_three_documents_per_status_and_links_per_feature(spark, data_dir):
         per_feature = fam.links.groupBy("feature").count()
         assert per_feature.filter(F.col("count") != 3).count() == 0
         assert per_feature.count() == fam.n_features
+
+
+def test_skip_mode_leaves_undated_rows_out(spark):
+    rows = _zone_rows() + [(10, multipolygon([square(0, 0, 1, 1)]), "GZ1", dt.date(2020, 1, 1), dt.date(9999, 1, 1), 0, 99, None)]
+    m = migrate(_legacy(spark, rows), missing_dates="skip")
+    assert m.zones.n_features == 6 and m.zones.n_status == 5
+    assert m.next_id == 53
+
+
+def test_count_messages(hand_worked):
+    from zoneflow.plans.migrate import count_messages
+
+    msgs = count_messages(hand_worked.counts())
+    assert "zones: 6 Zeilen in [gszone] eingefuegt." in msgs
+    assert "areals: 3 Zeilen in [rechtsvorschriftgwsareal] eingefuegt." in msgs
+    assert msgs[0] == "sectors: 0 Zeilen in [gsbereich] eingefuegt."

@@ -10,6 +10,7 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,16 @@ from zoneflow import schemas
 from zoneflow.operators import documents as docs_ops
 from zoneflow.operators import quality, relations
 from zoneflow.plans import maps, publication, reports, transfer
-from zoneflow.plans.migrate import Migration, migrate
+from zoneflow.plans.migrate import Migration, count_messages, migrate
 from zoneflow.session import new_run_folder
 from zoneflow.sources import tables as io
 from zoneflow.sources import wkb as wkb_codec
 from zoneflow.sources import xml as xml_codec
 
 
+log = logging.getLogger("zoneflow")
+
+
 def _legacy(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return io.read_tables(spark, root, schemas.LEGACY_TABLES)
 
@@ -134,6 +138,12 @@ def migrate_all(spark: SparkSession, root: str) -> DataFrame:
     for name, df in m.model_tables().items():
         store.write(version, name, df)
     store.commit(version, list(schemas.MODEL_TABLES))
+    messages = count_messages(m.counts())
+    for msg in messages:
+        log.info(msg)
+    spark.createDataFrame([(msg,) for msg in messages], "msg string").coalesce(1).write.mode("overwrite").text(
+        f"{store.root}/v={version}/_messages"
+    )
     return spark.createDataFrame(m.counts(), "step string, target string, n_rows bigint")
 
 

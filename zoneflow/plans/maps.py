@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zoneflow.functions import geometry as geo
 
@@ -46,6 +47,30 @@ def features_in_window(model: Mapping[str, DataFrame], window=WINDOW) -> DataFra
     return out
 
 
+def write_with_bbox(df: DataFrame, path: str, geom: str = "geometrie", cell: float = 10000.0) -> None:
+    """Write a feature table with stored box columns, clustered by a coarse cell.
+
+    Rows of one cell land in the same files and row groups, so the min/max
+    statistics of the box columns let a window read skip everything else.
+    """
+    boxed = with_bbox(df, geom)
+    cell_x = F.floor(F.col("xmin") / F.lit(cell))
+    cell_y = F.floor(F.col("ymin") / F.lit(cell))
+    boxed.repartitionByRange(cell_y, cell_x).sortWithinPartitions(cell_y, cell_x, "xmin").write.mode(
+        "overwrite"
+    ).parquet(path)
+
+
+def read_window(spark, path: str, schema, window: tuple[float, float, float, float] = WINDOW) -> DataFrame:
+    """Rows of a table written by ``write_with_bbox`` whose box meets the window.
+
+    The four comparisons reach the Parquet scan as pushed filters.
+    """
+    extra = [T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax") if c not in schema.fieldNames()]
+    box_schema = T.StructType(list(schema.fields) + extra)
+    return bbox_filter(spark.read.schema(box_schema).parquet(path), window)
+
+
 def layer_extent(df: DataFrame, table: str, geom: str) -> DataFrame:
     """One row: feature count and bounding box of a whole table."""
     boxed = with_bbox(df.select(geom), geom)

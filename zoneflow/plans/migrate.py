@@ -215,11 +215,22 @@ def part_count(geom: str) -> F.Column:
     return F.coalesce(F.size(F.col(geom).getField("polys")), F.lit(0))
 
 
-def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int) -> Family:
-    """Build status, features, documents and links of one family from the legacy table."""
+def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missing_dates: str = "fail") -> Family:
+    """Build status, features, documents and links of one family from the legacy table.
+
+    ``missing_dates`` decides what a kept row without decree date does:
+    ``"fail"`` stops the job, ``"skip"`` leaves the row out (list such rows
+    with ``missing_decree_dates`` first).
+    """
     rows = current_rows(legacy_zone_areal)
     rows = zone_rows(rows) if family == "zone" else areal_rows(rows)
-    kept = with_decree_key(require_decree_date(rows))
+    if missing_dates == "skip":
+        dated = rows.filter(F.col("rrb_date").isNotNull())
+    elif missing_dates == "fail":
+        dated = require_decree_date(rows)
+    else:
+        raise ValueError(f"missing_dates must be 'fail' or 'skip', not {missing_dates!r}")
+    kept = with_decree_key(dated)
 
     numbered_status = assign_ids(decree_groups(kept, family), ["rrb_id", "rrbnr"], start)
     status = numbered_status.df
@@ -339,9 +350,29 @@ class Migration:
         ]
 
 
-def migrate(legacy: dict[str, DataFrame], start: int = 1) -> Migration:
+# Label of each written target in the count messages, per step.
+MESSAGE_LABELS = {
+    ("sectors", "sector"): "gsbereich",
+    ("zones", "status"): "status",
+    ("zones", "feature"): "gszone",
+    ("zones", "document"): "dokument",
+    ("zones", "link"): "rechtsvorschriftgwszone",
+    ("areals", "status"): "status",
+    ("areals", "feature"): "gwsareal",
+    ("areals", "document"): "dokument",
+    ("areals", "link"): "rechtsvorschriftgwsareal",
+}
+
+
+def count_messages(counts: list[tuple[str, str, int]]) -> list[str]:
+    """One message per written target: ``<step>: <n> Zeilen in [<label>] eingefuegt.``"""
+    return [f"{step}: {n} Zeilen in [{MESSAGE_LABELS.get((step, target), target)}] eingefuegt."
+            for step, target, n in counts]
+
+
+def migrate(legacy: dict[str, DataFrame], start: int = 1, missing_dates: str = "fail") -> Migration:
     """Sectors, then zones, then areals, in one key space starting at ``start``."""
     sectors, n_sectors = migrate_sectors(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"], start)
-    zones = migrate_family(legacy["legacy_zone_areal"], "zone", start + n_sectors)
-    areals = migrate_family(legacy["legacy_zone_areal"], "areal", zones.next_start)
+    zones = migrate_family(legacy["legacy_zone_areal"], "zone", start + n_sectors, missing_dates)
+    areals = migrate_family(legacy["legacy_zone_areal"], "areal", zones.next_start, missing_dates)
     return Migration(sectors, n_sectors, zones, areals)
