@@ -1,5 +1,7 @@
 """Dense ids and positions do not depend on partitioning."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from zoneflow.operators.keys import assign_ids, next_id, positions
@@ -38,3 +40,14 @@ def test_next_id(spark):
     b = spark.createDataFrame([], "t_id bigint")
     assert next_id([a, b]).first().next_id == 10
     assert next_id([b, b]).first().next_id is None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(-10**12, 10**12), min_size=0, max_size=60, unique=True),
+       st.integers(1, 9), st.integers(1, 5), st.integers(0, 1000))
+def test_ids_are_dense_for_any_keys_and_partitioning(spark, keys, buckets, parts, start):
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(parts)
+    got = assign_ids(df, ["k"], start, buckets=buckets)
+    ids = sorted(r.t_id for r in got.df.collect())
+    assert ids == list(range(start, start + len(keys)))
+    assert got.count == len(keys)

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows of that SQL."""
+"""Each job with SQL stating its result returns exactly the rows of that SQL."""
 
 import pytest
 
@@ -11,7 +11,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_its_sql(spark, data_dir, name, scale):
     root = data_dir / scale
     got = spark_rows(getattr(jobs, name)(spark, str(root)))
     expected = duck_rows(ORACLES[name], root)
@@ -19,7 +19,7 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in ORACLES if not n.startswith("migrat")))
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_job_matches_its_sql_on_odd_rows(spark, data_dir, name):
     root = data_dir / "odd"
     got = spark_rows(getattr(jobs, name)(spark, str(root)))
     expected = duck_rows(ORACLES[name], root)

@@ -163,3 +163,17 @@ def test_join_with_shapes_on_coarser_grid_levels(spark, broadcast):
     assert got == expected
     assert {(2, 10), (2, 11), (4, 13), (5, 14), (6, 11)} <= got
     assert (3, 11) not in got and (1, 12) not in got  # strictly inside a hole
+
+
+def test_shuffle_path_equals_broadcast_path_on_tables(spark, data_dir):
+    from zoneflow.plans import reports
+    from zoneflow.schemas import MODEL_TABLES
+    from zoneflow.sources.tables import read_table, read_tables
+
+    root = str(data_dir / "sf0.01")
+    model = read_tables(spark, root, MODEL_TABLES)
+    mun = read_table(spark, root, "municipality")
+    broadcast = reports.feature_municipality_intersections(model, mun, broadcast_right=True)
+    shuffled = reports.feature_municipality_intersections(model, mun, broadcast_right=False, cell_size=3000.0)
+    assert broadcast.count() == shuffled.count() > 0
+    assert broadcast.exceptAll(shuffled).count() == 0

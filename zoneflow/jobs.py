@@ -19,6 +19,7 @@ from zoneflow import schemas
 from zoneflow.operators import documents as docs_ops
 from zoneflow.operators import quality, relations
 from zoneflow.plans import maps, publication, reports, transfer
+from zoneflow.plans import migrate as migration
 from zoneflow.plans.migrate import Migration, count_messages, migrate
 from zoneflow.session import new_run_folder
 from zoneflow.sources import tables as io
@@ -67,11 +68,9 @@ def extract_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_sectors(spark: SparkSession, root: str) -> DataFrame:
     """Model sectors from the inflow and protection sectors; writes the sector table."""
-    from zoneflow.plans.migrate import migrate_sectors as build
-
     legacy = _legacy(spark, root)
     folder = new_run_folder(spark, "sectors")
-    built, _ = build(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"])
+    built, _ = migration.migrate_sectors(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"])
     sectors = _write_and_read(spark, built, f"{folder}/sector_parts.parquet")
     io.replace_table(io.conform(sectors, schemas.SECTOR_AREA), io.table_path(folder, "sector_area"))
     return sectors
@@ -109,9 +108,7 @@ def migrate_areals(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_decree_dates(spark: SparkSession, root: str) -> DataFrame:
     """Current zone and areal rows that a migration would stop on."""
-    from zoneflow.plans.migrate import missing_decree_dates as find
-
-    return find(_table(spark, root, "legacy_zone_areal"))
+    return migration.missing_decree_dates(_table(spark, root, "legacy_zone_areal"))
 
 
 def decree_status(spark: SparkSession, root: str) -> DataFrame:

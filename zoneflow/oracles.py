@@ -1,4 +1,4 @@
-"""Reference SQL that states what a job returns, kept beside the job's code.
+"""SQL that states what a job returns, kept beside the job's code.
 
 Each ``<job>.sql`` file in the package is DuckDB SQL over the input tables
 registered as views under their own names.  The tests run it and compare its
