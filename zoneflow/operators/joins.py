@@ -32,7 +32,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     Small inputs arrive as one or two file splits; a costly per-row step
     (an exact geometry test) would then run on a single core.  Large inputs
-    already have many splits and pass unchanged, without a shuffle.
+    already have many splits and pass unchanged, without a shuffle.  Counting
+    partitions plans the frame, so pass a scan or a checkpointed frame, not
+    one whose shuffles would run just to be counted.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

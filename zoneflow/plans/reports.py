@@ -50,8 +50,15 @@ def municipality_pairs(features: DataFrame, municipalities: DataFrame, feature_c
     return spatial_join(left, right, "_fgeom", "_mgeom", **kw)
 
 
+def _staged_incomplete(model: dict[str, DataFrame]) -> DataFrame:
+    """Incomplete features, checkpointed: the spatial join reads them several times
+    (partition count, candidates), and their counts come from aggregations that
+    should run once."""
+    return incomplete_features(model).select("typ", "t_id", "geometrie").checkpoint(eager=True)
+
+
 def incomplete_feature_municipalities(model: dict[str, DataFrame], municipalities: DataFrame, **kw) -> DataFrame:
-    inc = incomplete_features(model).select(F.col("typ"), F.col("t_id").alias("feature"), "geometrie")
+    inc = _staged_incomplete(model).select(F.col("typ"), F.col("t_id").alias("feature"), "geometrie")
     return municipality_pairs(inc, municipalities, ["typ", "feature"], **kw).select("typ", "feature", "municipality")
 
 
@@ -79,8 +86,7 @@ def municipality_status_from(incomplete: DataFrame, municipalities: DataFrame,
 
 def municipality_status(model: dict[str, DataFrame], municipalities: DataFrame,
                         as_of: datetime.datetime | None = None, **kw) -> DataFrame:
-    inc = incomplete_features(model).select("typ", "t_id", "geometrie")
-    return municipality_status_from(inc, municipalities, as_of, **kw)
+    return municipality_status_from(_staged_incomplete(model), municipalities, as_of, **kw)
 
 
 def feature_municipality_intersections(model: dict[str, DataFrame], municipalities: DataFrame, **kw) -> DataFrame:
