@@ -93,6 +93,7 @@ def _write_family(spark: SparkSession, root: str, family: str) -> DataFrame:
     folder = new_run_folder(spark, f"{family}s")
     for name, df in written.items():
         io.replace_table(io.conform(df, schemas.MODEL_TABLES[name]), io.table_path(folder, name))
+    m.release()
     return fam.features
 
 
@@ -135,6 +136,7 @@ def migrate_all(spark: SparkSession, root: str) -> DataFrame:
     for name, df in m.model_tables().items():
         store.write(version, name, df)
     store.commit(version, list(schemas.MODEL_TABLES))
+    m.release()
     messages = count_messages(m.counts())
     for msg in messages:
         log.info(msg)

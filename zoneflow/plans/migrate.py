@@ -199,11 +199,17 @@ class Family:
     n_status: int
     n_features: int
     start: int
+    held: tuple[DataFrame, ...] = ()
 
     @property
     def next_start(self) -> int:
         return self.start + 4 * self.n_status + 4 * self.n_features
 
+    def release(self) -> None:
+        """Drop the frames kept in memory for this family's writes."""
+        for df in self.held:
+            df.unpersist()
+
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast a side whose counted size is below the bound."""
@@ -232,15 +238,23 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missin
         raise ValueError(f"missing_dates must be 'fail' or 'skip', not {missing_dates!r}")
     kept = with_decree_key(dated)
 
-    numbered_status = assign_ids(decree_groups(kept, family), ["rrb_id", "rrbnr"], start)
+    # kept in memory (spilling to disk): counting, numbering and the status and
+    # document writes all read the groups, which otherwise rescan the legacy table
+    groups = decree_groups(kept, family).persist()
+    numbered_status = assign_ids(groups, ["rrb_id", "rrbnr"], start)
     status = numbered_status.df
     n_status = numbered_status.count
     feature_base = start + n_status
 
-    counted = kept.select("ogc_fid", "rrb_id", part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0)
+    counted = (
+        kept.select("ogc_fid", "rrb_id", part_count("wkb_geometry").alias("n_parts"))
+        .filter(F.col("n_parts") > 0)
+        .persist()
+    )
     numbered = assign_ids(counted, ["ogc_fid"], feature_base, id_col="first_id", weight="n_parts")
     status_keys = _small(status.select("rrb_id", F.col("t_id").alias("astatus")), n_status)
     row_keys = numbered.df.join(status_keys, "rrb_id").checkpoint(eager=True)
+    counted.unpersist()
     n_features = numbered.count
 
     if family == "zone":
@@ -269,7 +283,7 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missin
     link_base = doc_base + 3 * n_status
     documents = expand_documents(status, doc_base, start)
     links = link_documents(row_keys, family, link_base, feature_base, doc_base, start)
-    return Family(family, status, features, documents, links, n_status, n_features, start)
+    return Family(family, status, features, documents, links, n_status, n_features, start, (groups,))
 
 
 def sector_rows(inflow: DataFrame, protection: DataFrame) -> DataFrame:
@@ -293,9 +307,12 @@ def migrate_sectors(inflow: DataFrame, protection: DataFrame, start: int = 1) ->
     """Single-polygon sectors with recoded types, lineage remark and dense ids; also the ids used."""
     rows = sector_rows(inflow, protection)
     keys = ["source_table", "ogc_fid"]
-    counted = rows.select(*keys, part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0)
+    counted = (
+        rows.select(*keys, part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0).persist()
+    )
     numbered = assign_ids(counted, keys, start, id_col="first_id", weight="n_parts")
     row_keys = numbered.df.select(*keys, "first_id").checkpoint(eager=True)
+    counted.unpersist()
     parts = dump_parts(rows.join(_small(row_keys, numbered.rows), keys), "wkb_geometry", [*keys, "typ", "first_id"])
     sectors = parts.select(
         "source_table",
@@ -321,6 +338,11 @@ class Migration:
     def next_id(self) -> int:
         return self.areals.next_start
 
+    def release(self) -> None:
+        """Drop the frames kept in memory once the tables are written."""
+        self.zones.release()
+        self.areals.release()
+
     def model_tables(self) -> dict[str, DataFrame]:
         """The seven model tables in their declared shapes."""
         z, a = self.zones, self.areals

@@ -30,14 +30,20 @@ def feature_geometries(model: dict[str, DataFrame]) -> DataFrame:
     return z.unionByName(a)
 
 
-def incomplete_features(model: dict[str, DataFrame]) -> DataFrame:
-    """Existing zones and areals whose binding documents lack distinct titles or URLs."""
+def _incomplete(model: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    # the counts are kept: the size check and the join both read them
     bad = docs_ops.count_mismatch(feature_document_counts(model)).select(
         F.col("family").alias("typ"), F.col("feature").alias("t_id"), "doc_count", "title_count", "url_count"
-    )
-    return join_small(feature_geometries(model), bad, ["typ", "t_id"]).select(
+    ).persist()
+    joined = join_small(feature_geometries(model), bad, ["typ", "t_id"]).select(
         "typ", "t_id", "doc_count", "title_count", "url_count", "geometrie"
     )
+    return joined, bad
+
+
+def incomplete_features(model: dict[str, DataFrame]) -> DataFrame:
+    """Existing zones and areals whose binding documents lack distinct titles or URLs."""
+    return _incomplete(model)[0]
 
 
 def municipality_pairs(features: DataFrame, municipalities: DataFrame, feature_cols: list[str],
@@ -54,7 +60,10 @@ def _staged_incomplete(model: dict[str, DataFrame]) -> DataFrame:
     """Incomplete features, checkpointed: the spatial join reads them several times
     (partition count, candidates), and their counts come from aggregations that
     should run once."""
-    return incomplete_features(model).select("typ", "t_id", "geometrie").checkpoint(eager=True)
+    joined, bad = _incomplete(model)
+    staged = joined.select("typ", "t_id", "geometrie").checkpoint(eager=True)
+    bad.unpersist()
+    return staged
 
 
 def incomplete_feature_municipalities(model: dict[str, DataFrame], municipalities: DataFrame, **kw) -> DataFrame:
