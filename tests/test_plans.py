@@ -25,12 +25,22 @@ def _unbounded_nested_loops(plan: str) -> list[str]:
 
     Comparing a column with a constant code lets the optimizer turn an anti
     join into an existence check against at most one row (``LocalLimit 1``);
-    that pairs nothing and is allowed.
+    that pairs nothing and is allowed.  The broadcast side is the join's last
+    child, printed as ``+- BroadcastExchange`` at the children's indentation.
     """
     lines = plan.splitlines()
     bad = []
     for i, line in enumerate(lines):
-        if "BroadcastNestedLoopJoin" in line and not any("LocalLimit 1" in x for x in lines[i + 1:i + 16]):
+        col = line.find("BroadcastNestedLoopJoin")
+        if col < 0:
+            continue
+        child = col  # children start where the join's own name starts
+        bounded = False
+        for j in range(i + 1, len(lines)):
+            if len(lines[j]) > child and lines[j][child:].startswith("+- "):
+                bounded = "BroadcastExchange" in lines[j] and j + 1 < len(lines) and "LocalLimit 1" in lines[j + 1]
+                break
+        if not bounded:
             bad.append(line.strip())
     return bad
 
