@@ -58,6 +58,11 @@ def current_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col("archive") == 0)
 
 
+def in_canton(df: DataFrame) -> DataFrame:
+    """Inflow sectors lying wholly in the canton: ``im_kanton`` exactly 1.0 (NULL drops the row)."""
+    return df.filter(F.col("im_kanton") == F.lit(1.0))
+
+
 def zone_rows(df: DataFrame) -> DataFrame:
     """Zone family: ``zone <> 'SARE'`` untrimmed, so ``'SARE '`` is a zone and NULL is lost."""
     return df.filter(F.col("zone") != F.lit("SARE"))
@@ -288,7 +293,7 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missin
 
 def sector_rows(inflow: DataFrame, protection: DataFrame) -> DataFrame:
     """Current inflow (fully inside the canton) and protection sectors with recoded types."""
-    gszustr = current_rows(inflow).filter(F.col("im_kanton") == F.lit(1.0)).select(
+    gszustr = in_canton(current_rows(inflow)).select(
         F.lit("gszustr").alias("source_table"),
         "ogc_fid",
         text.recode(F.col("typ"), text.INFLOW_CODES, text.UNMAPPED_TYP).alias("typ"),

@@ -76,10 +76,9 @@ CLEAR_ORDER = ["zone_document_link", "areal_document_link", "sector_area", "lega
 
 def promote(spark: SparkSession, model: Mapping[str, DataFrame], target_root: str) -> DataFrame:
     """Clear the seven target tables, copy the model in with keys unchanged, report the next id."""
-    for name in CLEAR_ORDER:
-        path = io.table_path(target_root, name)
-        io.create_table(spark, path, schemas.MODEL_TABLES[name])
-        io.clear_table(spark, path, schemas.MODEL_TABLES[name])
+    ordered = {name: schemas.MODEL_TABLES[name] for name in CLEAR_ORDER}
+    io.create_tables(spark, target_root, ordered)
+    io.clear_tables(spark, target_root, ordered)
     for name in PROMOTION_ORDER:
         io.append_table(model[name], io.table_path(target_root, name), schemas.MODEL_TABLES[name])
     copied = [io.read_table(spark, target_root, n) for n in PROMOTION_ORDER]

@@ -74,6 +74,18 @@ def clear_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def create_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
+    """Create each table under ``root`` that does not exist yet."""
+    for name, schema in tables.items():
+        create_table(spark, table_path(root, name), schema)
+
+
+def clear_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
+    """Delete all rows of the given tables, in the given order (children first)."""
+    for name, schema in tables.items():
+        clear_table(spark, table_path(root, name), schema)
+
+
 class VersionedTables:
     """Tables under ``root`` that are published together, one version at a time."""
 
