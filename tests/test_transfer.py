@@ -27,3 +27,20 @@ def test_extract_rerun_gives_same_staging(spark, data_dir, tmp_path):
     assert sorted(map(repr, once)) == sorted(map(repr, twice))
     kinds = {r.wkb_geometry.kind for r in twice if r.wkb_geometry is not None}
     assert kinds == {"MultiPolygon"}
+
+
+def test_versions_are_published_together_or_not_at_all(spark, tmp_path):
+    store = io.VersionedTables(spark, str(tmp_path / "model"))
+    assert store.current() is None
+    rows = spark.createDataFrame([(1, "inKraft", None, None, None, None, None)], schemas.LEGAL_STATUS)
+    first = store.begin()
+    store.write(first, "legal_status", rows)
+    store.commit(first, ["legal_status"])
+    assert store.current() == first
+    # a run that stops after writing but before committing stays invisible
+    second = store.begin()
+    store.write(second, "legal_status", rows.unionByName(rows))
+    assert store.current() == first
+    assert store.read("legal_status").count() == 1
+    store.commit(second, ["legal_status"])
+    assert store.current() == second and store.read("legal_status").count() == 2

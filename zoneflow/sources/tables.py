@@ -104,7 +104,7 @@ class VersionedTables:
 
     def begin(self) -> str:
         """Name a new, empty version; its tables start with no rows."""
-        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
     def path(self, version: str, name: str) -> str:
@@ -126,8 +126,8 @@ class VersionedTables:
             commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/{self.COMMITS}")
         except Exception:
             return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+        latest = commits.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
+        return latest["v"] if latest else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current()
