@@ -68,6 +68,39 @@ def check_unique(df: DataFrame, table: str, column: str, severity: str = ERROR,
     return violations(holders, table, "_id", column, "unique", severity, F.col("_v"))
 
 
+def check_unique_columns(df: DataFrame, table: str, columns: Sequence[tuple[str, str]],
+                         id_col: str = "t_id") -> DataFrame:
+    """``check_unique`` for several columns of one table in a single pass.
+
+    Each row contributes one ``(column, value)`` pair per checked column; one
+    grouping finds the values held more than once and one semi join returns
+    their holders.  Values are compared as their text, which for keys and
+    strings is exact.
+    """
+    pairs = df.select(
+        F.col(id_col).alias("_id"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"), F.lit(sev).alias("s"))
+                    for c, sev in columns
+                ]
+            )
+        ).alias("_p"),
+    ).select("_id", F.col("_p.c").alias("_c"), F.col("_p.v").alias("_v"), F.col("_p.s").alias("_s"))
+    pairs = pairs.filter(F.col("_v").isNotNull())
+    dupes = pairs.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_c", "_v")
+    holders = pairs.join(dupes, ["_c", "_v"], "left_semi")
+    return holders.select(
+        F.lit(table).alias("table_name"),
+        F.col("_id").cast("bigint").alias("t_id"),
+        F.col("_c").alias("column_name"),
+        F.lit("unique").alias("rule"),
+        F.col("_s").alias("severity"),
+        F.col("_v").alias("value"),
+    )
+
+
 def check_references(child: DataFrame, table: str, fk: str, parent: DataFrame, parent_key: str = "t_id",
                      id_col: str = "t_id") -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent key."""
@@ -193,7 +226,11 @@ def all_not_null(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def all_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([check_unique(tables[t], t, c, sev, idc) for t, c, sev, idc in UNIQUE])
+    """All uniqueness rules, one pass per table."""
+    by_table: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for t, c, sev, idc in UNIQUE:
+        by_table.setdefault((t, idc), []).append((c, sev))
+    return _union([check_unique_columns(tables[t], t, cols, idc) for (t, idc), cols in by_table.items()])
 
 
 def all_references(model: Mapping[str, DataFrame], skip_associations: Sequence[str] = ()) -> DataFrame:
