@@ -18,7 +18,8 @@ def test_job_matches_its_sql(spark, data_dir, name, scale):
     assert got == expected, diff(expected, got)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in ORACLES if not n.startswith("migrat")))
+# Jobs that migrate stop on the odd tables (a current row lacks its decree date), which SQL cannot state.
+@pytest.mark.parametrize("name", sorted(n for n in ORACLES if "migrat" not in n))
 def test_job_matches_its_sql_on_odd_rows(spark, data_dir, name):
     root = data_dir / "odd"
     got = spark_rows(getattr(jobs, name)(spark, str(root)))

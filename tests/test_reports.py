@@ -44,3 +44,34 @@ def test_incomplete_pairs_name_exactly_the_unfinished_municipalities(spark, data
     status = jobs.municipality_status(spark, root).collect()
     assert pairs == {r.t_id for r in status if not r.done}
     assert len({r.aktualisiert_um for r in status}) == 1
+
+
+def test_migrated_report_equals_brute_force(spark, data_dir):
+    import pyarrow as pa
+
+    from zoneflow.operators.exact import intersects_column
+    from zoneflow.sources.tables import read_table
+
+    root = str(data_dir / "sf0.001")
+    got = {r.t_id: r.done for r in jobs.migrated_municipality_status(spark, root).collect()}
+    legacy = read_table(spark, root, "legacy_zone_areal").filter("archive = 0 AND zone IS NOT NULL").collect()
+    parts = [{"kind": "Polygon", "srid": 2056, "polys": [p]}
+             for r in legacy if r.wkb_geometry is not None
+             for p in (r.wkb_geometry.asDict(recursive=True)["polys"] or [])]
+    munis = read_table(spark, root, "municipality").select("t_id", "geometrie").collect()
+    gtype = read_table(spark, root, "municipality").select("geometrie").toArrow().schema.field(0).type
+
+    def box(g):
+        pts = [v for ring in (g["polys"] or []) for r in ring for v in r]
+        return (min(v["x"] for v in pts), min(v["y"] for v in pts), max(v["x"] for v in pts), max(v["y"] for v in pts))
+
+    part_boxes = [(p, box(p)) for p in parts]
+    for m in munis:
+        mg = m.geometrie.asDict(recursive=True)
+        mb = box(mg)
+        hit = any(
+            b[0] <= mb[2] and mb[0] <= b[2] and b[1] <= mb[3] and mb[1] <= b[3]
+            and intersects_column(pa.array([p], type=gtype), pa.array([mg], type=gtype))[0]
+            for p, b in part_boxes
+        )
+        assert got[m.t_id] == (not hit), m.t_id
