@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneflow.session import checkpoint_root, shuffle_partitions
+from zoneflow.session import shuffle_partitions, stage
 
 _BUCKET = "_id_bucket"
 _OFFSET = "_id_offset"
@@ -102,10 +102,9 @@ def positions(
     independently and shifted by the row counts of earlier partitions.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_buckets = buckets or max(1, shuffle_partitions(spark))
     ranged = df.repartitionByRange(n_buckets, *order_by).withColumn(_BUCKET, F.spark_partition_id().cast("bigint"))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = stage(ranged)
     offsets, _, _ = _offsets(spark, ranged, F.lit(1).cast("bigint"))
     within = Window.partitionBy(_BUCKET).orderBy(*order_by)
     return (

@@ -38,6 +38,7 @@ from zoneflow import schemas
 from zoneflow.functions import geometry as geo
 from zoneflow.functions import text
 from zoneflow.operators.keys import assign_ids
+from zoneflow.session import stage
 from zoneflow.sources.tables import conform
 
 # A status or key table up to this many rows is broadcast to the larger side.
@@ -258,7 +259,7 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missin
     )
     numbered = assign_ids(counted, ["ogc_fid"], feature_base, id_col="first_id", weight="n_parts")
     status_keys = _small(status.select("rrb_id", F.col("t_id").alias("astatus")), n_status)
-    row_keys = numbered.df.join(status_keys, "rrb_id").checkpoint(eager=True)
+    row_keys = stage(numbered.df.join(status_keys, "rrb_id"))
     counted.unpersist()
     n_features = numbered.count
 
@@ -316,7 +317,7 @@ def migrate_sectors(inflow: DataFrame, protection: DataFrame, start: int = 1) ->
         rows.select(*keys, part_count("wkb_geometry").alias("n_parts")).filter(F.col("n_parts") > 0).persist()
     )
     numbered = assign_ids(counted, keys, start, id_col="first_id", weight="n_parts")
-    row_keys = numbered.df.select(*keys, "first_id").checkpoint(eager=True)
+    row_keys = stage(numbered.df.select(*keys, "first_id"))
     counted.unpersist()
     parts = dump_parts(rows.join(_small(row_keys, numbered.rows), keys), "wkb_geometry", [*keys, "typ", "first_id"])
     sectors = parts.select(

@@ -16,6 +16,7 @@ from zoneflow.functions import text
 from zoneflow.operators import documents as docs_ops
 from zoneflow.operators.joins import join_small
 from zoneflow.operators.spatial import spatial_join
+from zoneflow.session import stage
 
 
 def feature_document_counts(model: dict[str, DataFrame]) -> DataFrame:
@@ -61,7 +62,7 @@ def _staged_incomplete(model: dict[str, DataFrame]) -> DataFrame:
     (partition count, candidates), and their counts come from aggregations that
     should run once."""
     joined, bad = _incomplete(model)
-    staged = joined.select("typ", "t_id", "geometrie").checkpoint(eager=True)
+    staged = stage(joined.select("typ", "t_id", "geometrie"))
     bad.unpersist()
     return staged
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,6 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise a frame in the shared checkpoint folder and cut its lineage.
+
+    Later reads see exactly these rows, and a lost executor re-reads them
+    instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark).rstrip("/")
