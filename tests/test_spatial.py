@@ -177,3 +177,53 @@ def test_shuffle_path_equals_broadcast_path_on_tables(spark, data_dir):
     shuffled = reports.feature_municipality_intersections(model, mun, broadcast_right=False, cell_size=3000.0)
     assert broadcast.count() == shuffled.count() > 0
     assert broadcast.exceptAll(shuffled).count() == 0
+
+
+def _hull(points):
+    """Convex hull (monotone chain), counter-clockwise, without repeating the first point."""
+    pts = sorted(set(points))
+    if len(pts) <= 2:
+        return pts
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return lower[:-1] + upper[:-1]
+
+
+def _convex_meet(a, b):
+    """Separating-axis test for closed convex polygons, in exact integers."""
+    for poly in (a, b):
+        for i in range(len(poly)):
+            (x1, y1), (x2, y2) = poly[i], poly[(i + 1) % len(poly)]
+            nx, ny = y2 - y1, x1 - x2
+            pa = [nx * x + ny * y for x, y in a]
+            pb = [nx * x + ny * y for x, y in b]
+            if max(pa) < min(pb) or max(pb) < min(pa):
+                return False
+    return True
+
+
+point = st.tuples(st.integers(-12, 12), st.integers(-12, 12))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(point, min_size=3, max_size=8), st.lists(point, min_size=3, max_size=8))
+def test_convex_polygons_match_separating_axes(pa_pts, pb_pts):
+    a, b = _hull(pa_pts), _hull(pb_pts)
+    if len(a) < 3 or len(b) < 3:
+        return
+    ga = pa.array([polygon(ring(a))])
+    gb = pa.array([polygon(ring(b))], type=ga.type)
+    expected = _convex_meet(a, b)
+    assert bool(intersects_column(ga, gb)[0]) == expected
+    assert bool(intersects_column(gb, ga)[0]) == expected
