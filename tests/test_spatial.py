@@ -106,11 +106,12 @@ def test_join_is_symmetric(spark):
     assert lr == rl
 
 
-def test_join_on_tables_equals_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_join_on_tables_equals_brute_force(spark, data_dir, folder):
     from zoneflow.jobs import feature_municipality_intersections
     from zoneflow.sources.tables import read_table
 
-    root = str(data_dir / "sf0.001")
+    root = str(data_dir / folder)
     got = {(r[0], r[1], r[2]) for r in feature_municipality_intersections(spark, root).collect()}
     feats = []
     for t in ("protection_zone", "reserve_areal", "sector_area"):
@@ -121,11 +122,21 @@ def test_join_on_tables_equals_brute_force(spark, data_dir):
     def arr(g):
         return pa.array([g.asDict(recursive=True) if g is not None else None], type=geom_type)
 
+    def box(g):
+        pts = [v for part in (g.polys or []) for r in part for v in r] if g is not None else []
+        return (min(v.x for v in pts), min(v.y for v in pts), max(v.x for v in pts), max(v.y for v in pts)) if pts else None
+
+    muni_boxes = [(m, box(m["geometrie"])) for m in muni]
     expected = set()
     for t, fid, g in feats:
-        for m in muni:
-            if intersects_column(arr(g), arr(m["geometrie"]))[0]:
-                expected.add((t, fid, m["t_id"]))
+        fb = box(g)
+        if fb is None:
+            continue
+        for m, mb in muni_boxes:
+            # boxes that do not overlap cannot meet; every other pair gets the exact test
+            if mb and fb[0] <= mb[2] and mb[0] <= fb[2] and fb[1] <= mb[3] and mb[1] <= fb[3]:
+                if intersects_column(arr(g), arr(m["geometrie"]))[0]:
+                    expected.add((t, fid, m["t_id"]))
     assert got == expected
 
 
