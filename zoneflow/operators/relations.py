@@ -60,25 +60,33 @@ def feature_status_lookup(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def related_documents(docs: DataFrame, refs: DataFrame) -> DataFrame:
-    """Document references in both directions: origin to note, and note back to origin."""
-    d = docs.select("t_id", "art", "titel", "offiziellertitel", "offiziellenr")
-    origin = d.select([F.col(c).alias(f"origin_{c}") for c in d.columns])
-    note = d.select([F.col(c).alias(f"note_{c}") for c in d.columns])
+    """Document references in both directions.
+
+    One row per reference and direction: ``direction`` 'note' goes from an
+    origin document to its note, 'origin' from the note back to its origin.
+    ``related_*`` columns describe the document the row leads to.
+    """
     edges = refs.filter(F.col("ursprung").isNotNull() & F.col("hinweis").isNotNull()).select(
         F.col("t_id").alias("reference"), "ursprung", "hinweis"
     )
-    forward = edges.join(origin, F.col("ursprung") == F.col("origin_t_id")).join(
-        note, F.col("hinweis") == F.col("note_t_id")
+    both = edges.select(
+        "reference", F.col("ursprung").alias("document"), F.col("hinweis").alias("related"), F.lit("note").alias("direction")
+    ).unionByName(
+        edges.select(
+            "reference", F.col("hinweis").alias("document"), F.col("ursprung").alias("related"),
+            F.lit("origin").alias("direction"),
+        )
+    )
+    d = docs.select("t_id", "art", "titel", "offiziellertitel")
+    known = d.select(F.col("t_id").alias("document"))
+    target = d.select(
+        F.col("t_id").alias("related"),
+        F.col("art").alias("related_art"),
+        F.col("titel").alias("related_titel"),
+        F.col("offiziellertitel").alias("related_offiziellertitel"),
     )
-    return forward.select(
-        "reference",
-        F.col("origin_t_id").alias("origin"),
-        F.col("origin_titel").alias("origin_titel"),
-        F.col("origin_offiziellertitel").alias("origin_offiziellertitel"),
-        F.col("note_t_id").alias("note"),
-        F.col("note_art").alias("note_art"),
-        F.col("note_titel").alias("note_titel"),
-        F.col("note_offiziellertitel").alias("note_offiziellertitel"),
+    return both.join(known, "document", "left_semi").join(target, "related").select(
+        "reference", "direction", "document", "related", "related_art", "related_titel", "related_offiziellertitel"
     )
 
 
