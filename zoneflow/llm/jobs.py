@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import contamination, mixing, near_copies, quality, sharding
+from zoneflow.llm import contamination, mixing, near_copies, quality, sharding, urls
 from zoneflow.sources.tables import table_path
 
 
@@ -72,3 +72,19 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "hilbert",
     )
+
+
+#: ``(verdict, host, path)``
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host, path, the rule that decides on it, and the verdict."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, urls.prefix_rules(spark, URL_RULES)).drop("url")

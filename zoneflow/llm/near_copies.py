@@ -192,9 +192,8 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` count as copies and go.  A group
-    without any ``doc_id`` keeps one row.
+    Rows that repeat a kept ``doc_id`` count as copies and go; so do rows
+    without ``doc_id``, which can't be told apart.
     """
-    groups = near_copies(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    kept = near_copies(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -94,6 +94,17 @@ def gumbel(seed: int = SEED) -> Column:
     return -F.log(-F.log(uniform))
 
 
+def _draw(
+    docs: DataFrame, weights: np.ndarray, k: int | None, seed: int
+) -> tuple[DataFrame, float | None]:
+    """Weights and draws of all documents, and the least draw that is sampled."""
+    weighed = stage(docs.select("doc_id", log_weight(weights).alias("log_weight")))
+    drawn = weighed.withColumn("draw", F.col("log_weight") + gumbel(seed))
+    if k is None:
+        k = weighed.where(F.col("log_weight") >= NEGLIGIBLE).count()
+    return drawn, kth_largest(drawn, "draw", min(k, weighed.count()))
+
+
 def resample(
     docs: DataFrame, target: DataFrame, k: int | None = None, buckets: int = BUCKETS, seed: int = SEED
 ) -> DataFrame:
@@ -104,16 +115,18 @@ def resample(
     so ties can add to the sample.  A text without words is neutral and weighs
     as much as typical text.  A NULL ``doc_id`` is drawn like any other.
     """
-    weights = ngram_weights(docs, target, buckets)
-    weighed = stage(docs.select("doc_id", log_weight(weights).alias("log_weight")))
-    drawn = weighed.withColumn("draw", F.col("log_weight") + gumbel(seed))
-    if k is None:
-        k = weighed.where(F.col("log_weight") >= NEGLIGIBLE).count()
-    least = kth_largest(drawn, "draw", min(k, weighed.count()))
+    drawn, least = _draw(docs, ngram_weights(docs, target, buckets), k, seed)
     return drawn.withColumn("sampled", F.lit(False) if least is None else F.col("draw") >= least)
 
 
-def keep_sampled(docs: DataFrame, target: DataFrame, k: int | None = None) -> DataFrame:
-    """The sampled rows of ``docs``, with all their columns."""
-    kept = resample(docs, target, k).where("sampled").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+def keep_sampled(
+    docs: DataFrame, target: DataFrame, k: int | None = None, buckets: int = BUCKETS, seed: int = SEED
+) -> DataFrame:
+    """The sampled rows of ``docs``, with all their columns.
+
+    Weighs the texts once more while reading them, which costs less than
+    moving them all to where their draws are.
+    """
+    weights = ngram_weights(docs, target, buckets)
+    _, least = _draw(docs, weights, k, seed)
+    return docs.where(F.lit(False) if least is None else log_weight(weights) + gumbel(seed) >= least)

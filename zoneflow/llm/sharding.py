@@ -95,3 +95,13 @@ def shard(docs: DataFrame, columns: Sequence[str], ties: Sequence[str], shards:
     number = F.floor(at * shards / F.lit(max(n, 1))).cast("int")
     first = F.ceil(F.col("shard") * F.lit(n) / shards).cast("bigint")
     return ordered.withColumn("shard", number).withColumn("slot", at - first).drop("_position")
+
+
+def shard_documents(docs: DataFrame, columns: Sequence[str], shards: int = SHARDS) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``; rows that repeat a ``doc_id`` share a slot.
+
+    Only ids and the ordering columns are sorted; the texts move once.
+    """
+    places = shard(docs.select("doc_id", *columns).dropDuplicates(["doc_id"]), columns, ("doc_id",), shards)
+    places = places.select(F.col("doc_id").alias("_id"), "shard", "slot")
+    return docs.drop("shard", "slot").join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
