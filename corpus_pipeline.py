@@ -42,7 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their shard and slot, neighbours in language, source and length together."""
-    return sharding.shard(docs, ("lang", "source", "n_chars"), ("doc_id",)).drop("hilbert")
+    return sharding.shard_documents(docs, ("lang", "source", "n_chars"))
 
 
 STAGES = [
