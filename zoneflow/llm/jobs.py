@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import contamination, mixing, near_copies, quality, sharding, urls
+from zoneflow.llm import contamination, mixing, near_copies, private_data, quality, sharding, urls
 from zoneflow.sources.tables import table_path
 
 
@@ -88,3 +88,17 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's host, path, the rule that decides on it, and the verdict."""
     pages = _table(spark, root, "pages").select("page_id", "url")
     return urls.judge_urls(pages, urls.prefix_rules(spark, URL_RULES)).drop("url")
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's personal data: counts per kind, and the spans of all of it."""
+    found = private_data.find_private_data(_table(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, private_data.KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(private_data.in_order(F.concat("base", "added"))).alias("spans"),
+        F.size("added").cast("bigint").alias("n_added"),
+    )
