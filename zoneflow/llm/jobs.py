@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import contamination, mixing, near_copies, private_data, quality, sharding, urls
+from zoneflow.llm import contamination, mixing, near_copies, private_data, quality, sharding, suffix_tree, urls
 from zoneflow.sources.tables import table_path
 
 
@@ -102,3 +102,10 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
         listed(private_data.in_order(F.concat("base", "added"))).alias("spans"),
         F.size("added").cast("bigint").alias("n_added"),
     )
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a language model; one in seven is held out of training."""
+    number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    docs = _table(spark, root, "documents").select("doc_id", "text", (number % 7 == 2).alias("held_out"))
+    return suffix_tree.score(docs)
