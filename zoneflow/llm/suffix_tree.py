@@ -31,19 +31,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.words import words_of
-from zoneflow.session import stage
+from zoneflow.session import shuffle_partitions, stage
 
 #: Words in the longest context.
 DEPTH = 2
-#: A context needs this share of all training tokens, so a level has at most 500,000 states.
-STATE_SHARE = 2e-6
+#: A context needs this share of all training tokens, so a level has at most 100,000 states.
+STATE_SHARE = 1e-5
 #: ... and this number of occurrences in any case.
 STATE_COUNT = 8
 #: Least gain of a state over the next shorter one, in nats per occurrence.
 DIVERGENCE = 0.01
 #: Weights that a state may give to the next shorter one.
 BACKOFF = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95])
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 1_500_000
+#: Text that is read before it is cut into chunks.
+READ_BYTES = 1 << 24
 #: Tokens of the corpus per task that adds up counts.
 TOKENS_PER_SUM = 4_000_000
 
@@ -84,10 +86,22 @@ def _extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together, as a chunk has fewer distinct words than its parts."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= READ_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbered words, each text closed by an end token (number 0)."""
     task, n = TaskContext.get().partitionId(), 0
-    for batch in batches:
+    for batch in _gathered(batches):
         text, code, distinct = words_of(batch.column(1))
         lengths = np.bincount(text, minlength=batch.num_rows) + 1
         hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in distinct], np.uint64)
@@ -266,11 +280,10 @@ def score(docs: DataFrame, held_out: str = "held_out", depth: int = DEPTH) -> Da
     text all tokens are unknown and have probability one.
     """
     training = ~F.coalesce(F.col(held_out), F.lit(False))
-    cut = stage(docs.select("doc_id", "text", training.alias("training")).mapInArrow(_chunks, _CHUNK))
-    n_chunks, tokens = cut.agg(F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    buckets = tokens // TOKENS_PER_SUM + 1
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, n_chunks // 2)
-    chunks = cut.repartition(parts, "chunk").persist(StorageLevel.DISK_ONLY)  # stays where the replies go
+    cut = docs.select("doc_id", "text", training.alias("training")).mapInArrow(_chunks, _CHUNK)
+    chunks = cut.repartition(shuffle_partitions(docs.sparkSession), "chunk")
+    chunks = chunks.persist(StorageLevel.DISK_ONLY)  # stays where the replies go
+    buckets = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0] // TOKENS_PER_SUM + 1
 
     def answered(asking: DataFrame, level: int) -> DataFrame:
         def add_up(requests: pd.DataFrame) -> pd.DataFrame:
