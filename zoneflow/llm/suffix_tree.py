@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
@@ -43,9 +44,8 @@ STATE_COUNT = 8
 DIVERGENCE = 0.01
 #: Weights that a state may give to the next shorter one.
 BACKOFF = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95])
-CHUNK_TOKENS = 1_500_000
-#: Text that is read before it is cut into chunks.
-READ_BYTES = 1 << 24
+#: Text of one chunk.  Larger chunks hold fewer distinct n-grams in all, but take more memory.
+CHUNK_BYTES = 8 << 20
 #: Tokens of the corpus per task that adds up counts.
 TOKENS_PER_SUM = 4_000_000
 
@@ -86,49 +86,49 @@ def _extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Small batches put together, as a chunk has fewer distinct words than its parts."""
-    held: list[pa.RecordBatch] = []
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that hold about ``CHUNK_BYTES`` of text each, or one longer text."""
+    held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= READ_BYTES:
-            yield pa.concat_batches(held)
-            held = []
+        lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        first = 0
+        for row, length in enumerate(lengths.tolist()):
+            if size and size + length > CHUNK_BYTES:
+                yield pa.concat_batches([*held, batch.slice(first, row - first)])
+                held, size, first = [], 0, row
+            size += length
+        held.append(batch.slice(first))
     if held:
         yield pa.concat_batches(held)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbered words, each text closed by an end token (number 0)."""
-    task, n = TaskContext.get().partitionId(), 0
-    for batch in _gathered(batches):
+    """Texts as numbered words, frequent ones first, each text closed by an end token (number 0)."""
+    task = TaskContext.get().partitionId()
+    for n, batch in enumerate(_regrouped(batches)):
+        if not batch.num_rows:
+            continue
         text, code, distinct = words_of(batch.column(1))
         lengths = np.bincount(text, minlength=batch.num_rows) + 1
-        hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in distinct], np.uint64)
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        first = 0
-        while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHUNK_TOKENS, "right")) - 1)
-            own = code[starts[first] - first : starts[last] - last]  # every text before has one end more than words
-            present, codes = np.unique(own, return_inverse=True)
-            order = np.argsort(-np.bincount(codes, minlength=len(present)), kind="stable")
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(1, len(order) + 1)
-            filled = np.zeros(starts[last] - starts[first], np.uint32)
-            inner = np.ones(len(filled), bool)
-            inner[starts[first + 1 : last + 1] - starts[first] - 1] = False
-            filled[inner] = rank[codes]
-            row = {
-                "chunk": (task << 24) + n,
-                "tokens": len(filled),
-                "docs": batch.column(0)[first:last].to_pylist(),
-                "training": batch.column(2)[first:last].to_pylist(),
-                "lengths": lengths[first:last].tolist(),
-                "codes": pack(filled),
-                "words": pack(np.concatenate([[_END], hashes[present][order]]).astype(np.uint64)),
-            }
-            yield pa.RecordBatch.from_pylist([row])
-            first, n = last, n + 1
+        frequency = np.bincount(code, minlength=len(distinct))
+        order = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)]
+        rank = np.empty(len(distinct), np.uint32)
+        rank[order] = np.arange(1, len(order) + 1)
+        codes = np.zeros(lengths.sum(), np.uint32)
+        is_word = np.ones(len(codes), bool)
+        is_word[np.cumsum(lengths) - 1] = False
+        codes[is_word] = rank[code]
+        hashes = [xxhash.xxh64_intdigest(distinct[i].encode("utf-8", "replace")) for i in order]
+        row = {
+            "chunk": (task << 24) + n,
+            "tokens": len(codes),
+            "docs": batch.column(0).to_pylist(),
+            "training": batch.column(2).to_pylist(),
+            "lengths": lengths.tolist(),
+            "codes": pack(codes),
+            "words": pack(np.concatenate([[_END], np.array(hashes, np.uint64)])),
+        }
+        yield pa.RecordBatch.from_pylist([row])
 
 
 class _Reading:
