@@ -1,0 +1 @@
+"""The text operators use the session that the other tests start."""
