@@ -77,8 +77,7 @@ def migrate_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_family(spark: SparkSession, root: str, family: str) -> DataFrame:
-    m = _migration(spark, root)
-    fam = m.zones if family == "zone" else m.areals
+    fam = migration.migrate_one_family(_legacy(spark, root), family)
     feature_table, link_table, link_key = (
         ("protection_zone", "zone_document_link", "schutzzone")
         if family == "zone"
@@ -93,7 +92,7 @@ def _write_family(spark: SparkSession, root: str, family: str) -> DataFrame:
     folder = new_run_folder(spark, f"{family}s")
     for name, df in written.items():
         io.replace_table(io.conform(df, schemas.MODEL_TABLES[name]), io.table_path(folder, name))
-    m.release()
+    fam.release()
     return fam.features
 
 
@@ -269,9 +268,11 @@ def feature_municipality_intersections(spark: SparkSession, root: str) -> DataFr
 
 def migrated_decree_export(spark: SparkSession, root: str) -> DataFrame:
     """Decree export over freshly migrated zones, before any editing."""
-    m = _migration(spark, root)
-    t = m.model_tables()
-    return docs_ops.decree_export(t["zone_document_link"], t["legal_document"])
+    zones = migration.migrate_one_family(_legacy(spark, root), "zone")
+    links = zones.links.withColumnRenamed("feature", "schutzzone")
+    return docs_ops.decree_export(
+        io.conform(links, schemas.ZONE_DOCUMENT_LINK), io.conform(zones.documents, schemas.LEGAL_DOCUMENT)
+    )
 
 
 def migrated_municipality_status(spark: SparkSession, root: str, as_of: datetime.datetime | None = None) -> DataFrame:

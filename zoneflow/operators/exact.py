@@ -120,6 +120,11 @@ def _on_segment(ax, ay, bx, by, cx, cy) -> np.ndarray:
     )
 
 
+# Edges or points of one shape that are compared at a time, and pairs held in memory at once.
+BLOCK = 1024
+PAIRS = 1 << 21
+
+
 def _edges_in_window(g: Geometry, xmin, ymin, xmax, ymax) -> np.ndarray:
     return (
         (np.minimum(g.x1, g.x2) <= xmax)
@@ -142,8 +147,27 @@ def edges_meet(a: Geometry, b: Geometry) -> bool:
     kb = _edges_in_window(b, xmin, ymin, xmax, ymax)
     if not ka.any() or not kb.any():
         return False
-    p1x, p1y, p2x, p2y = (v[ka][:, None] for v in (a.x1, a.y1, a.x2, a.y2))
-    p3x, p3y, p4x, p4y = (v[kb][None, :] for v in (b.x1, b.y1, b.x2, b.y2))
+    first, second = (np.stack([g.x1[k], g.y1[k], g.x2[k], g.y2[k]]) for g, k in ((a, ka), (b, kb)))
+    first = first[:, np.argsort(np.minimum(first[0], first[2]), kind="stable")]
+    for at in range(0, first.shape[1], BLOCK):
+        block = first[:, at : at + BLOCK]
+        near = (
+            (np.minimum(second[0], second[2]) <= block[::2].max())
+            & (np.maximum(second[0], second[2]) >= block[::2].min())
+            & (np.minimum(second[1], second[3]) <= block[1::2].max())
+            & (np.maximum(second[1], second[3]) >= block[1::2].min())
+        )
+        met = second[:, near]
+        for k in range(0, met.shape[1], PAIRS // BLOCK):
+            if _any_meet(block, met[:, k : k + PAIRS // BLOCK]):
+                return True
+    return False
+
+
+def _any_meet(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether any edge of one block meets any of the other; rows are x1, y1, x2, y2."""
+    p1x, p1y, p2x, p2y = (v[:, None] for v in one)
+    p3x, p3y, p4x, p4y = (v[None, :] for v in other)
     # cheap pairwise box test before any orientation
     boxes = (
         (np.minimum(p1x, p2x) <= np.maximum(p3x, p4x))
@@ -180,21 +204,31 @@ def points_inside(px: np.ndarray, py: np.ndarray, g: Geometry) -> bool:
     ring belongs to the region; a false one leaves the contact to
     ``edges_meet``.
     """
-    x1, y1, x2, y2 = (v[None, :] for v in (g.x1, g.y1, g.x2, g.y2))
+    order = np.argsort(py, kind="stable")
+    low, high = np.minimum(g.y1, g.y2), np.maximum(g.y1, g.y2)
+    for at in range(0, len(order), BLOCK):
+        block = order[at : at + BLOCK]
+        level = np.flatnonzero((low <= py[block[-1]]) & (high >= py[block[0]]))
+        counts = np.zeros((len(block), g.n_parts), dtype=np.int64)
+        for k in range(0, len(level), PAIRS // BLOCK):
+            _count_crossings(counts, px[block], py[block], g, level[k : k + PAIRS // BLOCK])
+        if (counts % 2 == 1).any():
+            return True
+    return False
+
+
+def _count_crossings(counts: np.ndarray, px: np.ndarray, py: np.ndarray, g: Geometry, edges: np.ndarray) -> None:
+    """Add, per point and part, how many of the edges a ray from the point crosses."""
+    x1, y1, x2, y2 = (v[edges][None, :] for v in (g.x1, g.y1, g.x2, g.y2))
     qx, qy = px[:, None], py[:, None]
     up = (y1 <= qy) & (qy < y2)
     down = (y2 <= qy) & (qy < y1)
-    cand = up | down
-    if not cand.any():
-        return False
-    ii, jj = np.nonzero(cand)
+    ii, jj = np.nonzero(up | down)
+    if not ii.size:
+        return
     s = orient(x1[0, jj], y1[0, jj], x2[0, jj], y2[0, jj], qx[ii, 0], qy[ii, 0])
     crossing = (up[ii, jj] & (s > 0)) | (down[ii, jj] & (s < 0))
-    if not crossing.any():
-        return False
-    counts = np.zeros((px.size, g.n_parts), dtype=np.int64)
-    np.add.at(counts, (ii[crossing], g.edge_part[jj[crossing]]), 1)
-    return bool((counts % 2 == 1).any())
+    np.add.at(counts, (ii[crossing], g.edge_part[edges[jj[crossing]]]), 1)
 
 
 def intersects(a: Geometry | None, b: Geometry | None) -> bool:

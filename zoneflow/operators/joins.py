@@ -12,8 +12,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from zoneflow.session import shuffle_partitions, stage
 
+# Ids follow from the rows and this number alone, so it is no setting.
+ID_BUCKETS = 4096
+
 _BUCKET = "_id_bucket"
 _OFFSET = "_id_offset"
 
@@ -66,7 +69,7 @@ def assign_ids(
     start: int,
     id_col: str = "t_id",
     weight: str | None = None,
-    buckets: int | None = None,
+    buckets: int = ID_BUCKETS,
 ) -> Numbered:
     """Dense, reproducible ids; ``order_by`` must be unique per row.
 
@@ -75,9 +78,8 @@ def assign_ids(
     """
     spark = df.sparkSession
     keys = _cols(order_by)
-    n_buckets = buckets or max(8, 4 * shuffle_partitions(spark))
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    tagged = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    tagged = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     offsets, total, n_rows = _offsets(spark, tagged, w)
     within = Window.partitionBy(_BUCKET).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (

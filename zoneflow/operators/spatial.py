@@ -50,19 +50,21 @@ MAX_SPAN = 16
 
 OWN, INHERITED = "own", "inherited"
 
+# Equal right shapes are prepared once per batch.
+_SHAPE = "_shape"
+
 
 def profile_side(df: DataFrame, geom: str, max_rows: int = BROADCAST_MAX_ROWS,
                  max_vertices: int = BROADCAST_MAX_VERTICES) -> tuple[bool, float | None, float | None]:
-    """One bounded pass over at most ``max_rows + 1`` rows of a join side.
+    """One pass over a join side.
 
-    Returns whether the side is proven small enough to broadcast (row and
-    vertex counts within the bounds), the median of the larger box side (the
-    grid cell size) and the largest box side; on a large side both come from
-    the rows read.
+    Returns whether its row and vertex counts are within the bounds for a
+    broadcast, the median of the larger box side (the grid cell size) and the
+    largest box side.
     """
     box = geo.bbox_columns(geom)
     side = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
-    probe = df.select(geo.vertex_count(geom).alias("v"), side.alias("s")).limit(max_rows + 1)
+    probe = df.select(geo.vertex_count(geom).alias("v"), side.alias("s"))
     row = probe.agg(
         F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.percentile_approx("s", 0.5, 1000).alias("m"),
         F.max("s").alias("w"),
@@ -124,6 +126,12 @@ def _with_cells(df: DataFrame, geom: str, size: float, p: str, left: bool, top:
     )
 
 
+def _fits(indexed: DataFrame, geom: str) -> bool:
+    """Whether a side is small enough to broadcast with one copy of each row per cell."""
+    rows, vertices = indexed.agg(F.count(F.lit(1)), F.sum(geo.vertex_count(geom))).first()
+    return rows <= BROADCAST_MAX_ROWS and (vertices or 0) <= BROADCAST_MAX_VERTICES
+
+
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -140,7 +148,7 @@ def candidate_pairs(
     """
     lc = _with_cells(spread(left), left_geom, cell_size, "_l", True, right_top)
     rc = _with_cells(right, right_geom, cell_size, "_r", False, LEVELS - 1)
-    if broadcast_right:
+    if broadcast_right and _fits(rc, right_geom):
         rc = F.broadcast(rc)
     joined = lc.join(rc, ["_lv", "_tag", "_cx", "_cy"])
     overlap = (
@@ -156,13 +164,13 @@ def candidate_pairs(
     return joined.filter(overlap & home)
 
 
-def _exact_filter(keys: Sequence[str], right_keys: Sequence[str], left_geom: str, right_geom: str):
+def _exact_filter(keys: Sequence[str], left_geom: str, right_geom: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            rk = list(zip(*[batch.column(k).to_pylist() for k in right_keys])) if right_keys else None
-            hit = exact.intersects_column(batch.column(left_geom), batch.column(right_geom), rk)
+            shapes = batch.column(_SHAPE).to_pylist()
+            hit = exact.intersects_column(batch.column(left_geom), batch.column(right_geom), shapes)
             kept = batch.select(list(keys)).filter(pa.array(hit))
             if kept.num_rows:
                 yield kept
@@ -188,15 +196,14 @@ def spatial_join(
     broadcast_right = small if broadcast_right is None else broadcast_right
     if cell_size is None:
         cell_size = max(float(median or 1000.0), 1e-6)
-    # the coarsest right level is known only when every right row was read
-    right_top = level_of_extent(widest or 0.0, cell_size) if small else LEVELS - 1
-    right_keys = [c for c in right.columns if c != right_geom]
-    keys = [c for c in left.columns if c != left_geom] + right_keys
+    right_top = level_of_extent(widest or 0.0, cell_size)
+    keys = [c for c in left.columns if c != left_geom] + [c for c in right.columns if c != right_geom]
+    right = right.withColumn(_SHAPE, F.xxhash64(right_geom))
     pairs = candidate_pairs(left, right, left_geom, right_geom, cell_size, broadcast_right, right_top).select(
-        *keys, left_geom, right_geom
+        *keys, _SHAPE, left_geom, right_geom
     )
     out_schema = T.StructType([f for f in pairs.schema.fields if f.name in keys])
-    return pairs.mapInArrow(_exact_filter(keys, right_keys, left_geom, right_geom), out_schema)
+    return pairs.mapInArrow(_exact_filter(keys, left_geom, right_geom), out_schema)
 
 
 def spatial_semi_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,

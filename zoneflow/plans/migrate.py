@@ -292,6 +292,27 @@ def migrate_family(legacy_zone_areal: DataFrame, family: str, start: int, missin
     return Family(family, status, features, documents, links, n_status, n_features, start, (groups,))
 
 
+def ids_of_family(legacy_zone_areal: DataFrame, family: str) -> int:
+    """How many ids the dated rows of a family take, counted without building its tables."""
+    rows = current_rows(legacy_zone_areal)
+    rows = zone_rows(rows) if family == "zone" else areal_rows(rows)
+    dated = with_decree_key(rows.filter(F.col("rrb_date").isNotNull()))
+    n_features = dated.agg(F.sum(part_count("wkb_geometry"))).first()[0] or 0
+    return 4 * (decree_groups(dated, family).count() + n_features)
+
+
+def migrate_one_family(legacy: dict[str, DataFrame], family: str, start: int = 1) -> Family:
+    """One family alone, with the ids it gets in a full migration.
+
+    Rows of the other family are only counted, so they can't stop it.
+    """
+    sectors = sector_rows(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"])
+    start += sectors.agg(F.sum(part_count("wkb_geometry"))).first()[0] or 0
+    if family == "areal":
+        start += ids_of_family(legacy["legacy_zone_areal"], "zone")
+    return migrate_family(legacy["legacy_zone_areal"], family, start)
+
+
 def sector_rows(inflow: DataFrame, protection: DataFrame) -> DataFrame:
     """Current inflow (fully inside the canton) and protection sectors with recoded types."""
     gszustr = in_canton(current_rows(inflow)).select(

@@ -19,6 +19,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from zoneflow.schemas import ALL_TABLES
 
@@ -124,7 +125,9 @@ class VersionedTables:
         """The newest committed version, or None if nothing was published."""
         try:
             commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/{self.COMMITS}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         latest = commits.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
         return latest["v"] if latest else None
