@@ -239,6 +239,21 @@ def zone_documents(spark: SparkSession, root: str) -> DataFrame:
     return reports.zone_documents(_model(spark, root))
 
 
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's notes, and every note's documents."""
+    refs = spark.read.schema(schemas.DOCUMENT_REFERENCE).parquet(io.table_path(root, "document_reference"))
+    return relations.related_documents(_table(spark, root, "legal_document"), refs)
+
+
+def nest_children(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with their localised texts and further cantons as ordered lists."""
+    texts = spark.read.schema(schemas.LOCALISED_TEXT).parquet(io.table_path(root, "localised_text"))
+    cantons = spark.read.schema(schemas.FURTHER_CANTON).parquet(io.table_path(root, "further_canton"))
+    docs = _table(spark, root, "legal_document").select("t_id", "titel", "offiziellertitel", "kanton")
+    with_texts = relations.nest_children(docs, texts, "parent_document", "texts", ["alanguage", "atext"])
+    return relations.nest_children(with_texts, cantons, "dokument_weiterekantone", "further_cantons", ["avalue"])
+
+
 # --- reports -----------------------------------------------------------------
 
 

@@ -208,3 +208,12 @@ DOCUMENT_ENTRY = _s(
     ("publiziertab", DT),
     ("textimweb", S),
 )
+
+
+# Child rows and references of the model, with keys of their own.
+DOCUMENT_REFERENCE = "t_id bigint, t_ili_tid string, ursprung bigint, hinweis bigint"
+LOCALISED_TEXT = (
+    "t_id bigint, t_seq bigint, alanguage string, atext string, parent_document bigint, parent_zone bigint, "
+    "parent_areal bigint, parent_sector bigint, parent_status bigint"
+)
+FURTHER_CANTON = "t_id bigint, t_seq bigint, avalue string, dokument_weiterekantone bigint"

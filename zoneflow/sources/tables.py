@@ -121,19 +121,26 @@ class VersionedTables:
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{self.COMMITS}")
 
-    def current(self) -> str | None:
-        """The newest committed version, or None if nothing was published."""
+    def discard(self, version: str) -> None:
+        """Remove what this run wrote for a version that it doesn't commit."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def current(self, name: str | None = None) -> str | None:
+        """The newest committed version, of one table if named, or None if there is none."""
         try:
             commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/{self.COMMITS}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+        if name:
+            commits = commits.where(F.array_contains("tables", name))
         latest = commits.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
         return latest["v"] if latest else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
-        version = version or self.current()
+        version = version or self.current(name)
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         return self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(version, name))
