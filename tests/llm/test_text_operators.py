@@ -137,6 +137,24 @@ def test_rates_meet_the_targets(spark, empty):
     assert mixing.mix(empty, labelled, targets).count() == 0
 
 
+def test_copies_and_absent_domains_leave_clean_text_alone(spark):
+    """Made-up text: copies of one rude document must not make its other words count as rude."""
+    rng = random.Random(5)
+    common = [f"word{i}" for i in range(300)]
+    clean = [" ".join(rng.choices(common, k=rng.choice((20, 400)))) for _ in range(300)]
+    copied = " ".join(rng.choices(common, k=60)) + " rudeword"
+    rude = [copied] * 60 + [" ".join(rng.choices(common, k=40)) + " rudeword" for _ in range(40)]
+    labelled = spark.createDataFrame(
+        [(i, "clean" if i < 300 else "rude") for i in range(0, 400, 2)], "doc_id bigint, domain string"
+    )
+    mixed = mixing.mix(make(spark, clean + rude), labelled, {"clean": 0.98, "rude": 0.01, "absent": 0.01})
+    rates = {r.doc_id: r.rate for r in mixed.collect()}
+    held_out = range(1, 400, 2)
+    assert sum(rates[i] > 0.8 for i in held_out if i < 300) >= 145
+    assert sum(rates[i] < 0.3 for i in held_out if i >= 300) >= 48
+    assert max(rates.values()) < 1.5
+
+
 def test_hilbert_curve_steps_to_neighbours(spark):
     cells = spark.createDataFrame([(list(c),) for c in product(range(8), repeat=3)], "c array<int>")
     rows = sorted((h, c) for c, h in cells.select("c", sharding.hilbert_index(F.col("c"), 3, 3)).collect())

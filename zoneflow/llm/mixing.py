@@ -13,7 +13,7 @@ follows from its own posterior and the steps taken so far.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,15 @@ from zoneflow.session import stage
 FEATURES = 1 << 18
 #: Log-likelihood ratio from which a word counts as a sign of some domain.
 SIGNIFICANT = 30.0
+#: Telling words that the classifier weighs, at most.
+MAX_TELLING = 4096
+#: Labelled documents that the classifier learns from, about.
+LABELLED_SAMPLE = 20_000
+FIT_STEPS = 150
+#: Pull of the classifier's weights towards zero.
+PENALTY = 1e-4
+#: Part of the tokens that must lie behind a domain for the fit to heed it.
+LEAST_SHARE = 1e-3
 STEPS = 25
 SEED = 29
 
@@ -42,57 +51,101 @@ def _presence(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 class DomainModel:
-    """Naive Bayes over the words that tell domains apart."""
+    """Logistic regression over the words that tell domains apart."""
 
-    def __init__(self, domains: list[str], counts: np.ndarray, docs: np.ndarray):
-        """``counts``: documents per feature and domain; ``docs``: documents per domain."""
-        self.domains = domains
-        total = max(docs.sum(), 1.0)
-
-        def likelihood_ratio(seen: np.ndarray) -> np.ndarray:
-            expected = seen.sum(axis=1, keepdims=True) * docs / total
-            return 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(expected > 0, expected, 1))).sum(axis=1)
-
-        telling = likelihood_ratio(counts) + likelihood_ratio(docs - counts) > SIGNIFICANT
-        share = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts)))
-        self.telling = np.flatnonzero(telling)
-        self.weights = (share - share.mean(axis=1, keepdims=True))[telling]
-        self.prior = np.log((docs + 1) / (docs + 1).sum())
+    def __init__(self, telling: np.ndarray, weights: np.ndarray, shares: np.ndarray):
+        """``telling``: sorted features; ``weights``: one row for each and one for the intercept; a column per domain."""
+        self.telling = telling
+        self.weights = weights
+        self.shares = shares
 
     def posteriors(self, texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray]:
         text, feature, n_words = _presence(texts, features)
         at = np.searchsorted(self.telling, feature)
-        at[at == len(self.telling)] = 0
-        known = self.telling[at] == feature if len(self.telling) else np.zeros(len(feature), bool)
-        score = np.tile(self.prior, (len(texts), 1))
-        for k in range(len(self.domains)):
-            score[:, k] += np.bincount(text[known], self.weights[at[known], k], minlength=len(texts))
-        score = np.exp(score - score.max(axis=1, keepdims=True))
-        return score / score.sum(axis=1, keepdims=True), n_words
-
-
-def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], features: int = FEATURES) -> DomainModel:
-    """Learn from all documents that ``labelled(doc_id, domain)`` names; other domains and NULLs are ignored."""
-    known = labelled.where(F.col("domain").isin(domains)).select(F.col("doc_id").alias("_id"), "domain")
-    rows = docs.select("doc_id", "text").join(known.dropDuplicates(["_id"]), F.col("doc_id") == F.col("_id"))
+        known = at < len(self.telling)
+        known[known] = self.telling[at[known]] == feature[known]
+        posterior = _posteriors(text[known], at[known], self.weights, len(texts))
+        posterior[n_words == 0] = self.shares
+        return posterior, n_words
+
+
+def _posteriors(row: np.ndarray, feature: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+    score = np.stack([np.bincount(row, w[feature], minlength=rows) + w[-1] for w in weights.T], axis=1)
+    score = np.exp(score - score.max(axis=1, keepdims=True))
+    return score / score.sum(axis=1, keepdims=True)
+
+
+def _fit_weights(row: np.ndarray, feature: np.ndarray, features: int, domain: np.ndarray, domains: int) -> np.ndarray:
+    """Regularised maximum likelihood by Adam steps over all rows at once."""
+    weights = np.zeros((features + 1, domains))
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    truth = np.eye(domains)[domain]
+    for step in range(1, FIT_STEPS + 1):
+        error = _posteriors(row, feature, weights, len(domain)) - truth
+        slope = np.stack([np.bincount(feature, e[row], minlength=features + 1) for e in error.T], axis=1)
+        slope[-1] = error.sum(axis=0)
+        slope = slope / max(len(domain), 1) + PENALTY * weights
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope**2
+        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return weights
+
+
+def _telling(counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Features whose presence depends most on the domain; ``counts``: documents per feature and domain."""
+
+    def likelihood_ratio(seen: np.ndarray) -> np.ndarray:
+        expected = seen.sum(axis=1, keepdims=True) * docs / max(docs.sum(), 1.0)
+        return 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(expected > 0, expected, 1))).sum(axis=1)
+
+    ratio = likelihood_ratio(counts) + likelihood_ratio(docs - counts)
+    most = np.argsort(-ratio, kind="stable")[:MAX_TELLING]
+    return np.sort(most[ratio[most] > SIGNIFICANT])
+
+
+def learn_domains(
+    docs: DataFrame, labelled: DataFrame, domains: list[str], features: int = FEATURES, sample: int = LABELLED_SAMPLE
+) -> DomainModel:
+    """Learn from about ``sample`` of the documents that ``labelled(doc_id, domain)`` names.
+
+    A hash of the id chooses them.  Other domains and NULLs are ignored; of
+    several domains for one document the first in ``domains`` counts.  Repeated
+    documents and copies count once, or their words would pass for signs of
+    their domain.
+    """
     place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(domains), features + 1), np.int64)  # the last one counts documents
-        for batch in batches:
-            domain = batch.column(1).to_numpy()
-            text, feature, _ = _presence(batch.column(0), features)
-            for k in range(len(domains)):
-                counts[k, :features] += np.bincount(feature[domain[text] == k], minlength=features)
-                counts[k, features] += (domain == k).sum()
-        k, feature = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (k, feature, counts[k, feature])], ["domain", "feature", "n"])
-
-    counted = rows.select("text", place.alias("domain")).mapInArrow(count, "domain bigint, feature bigint, n bigint")
-    totals = np.zeros((features + 1, len(domains)))
-    summed = counted.groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow()
-    totals[summed["feature"].to_numpy(), summed["domain"].to_numpy()] = summed["n"].to_numpy()
-    return DomainModel(domains, totals[:-1], totals[-1])
+    known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
+    known = known.groupBy("doc_id").agg(F.min(place).cast("int").alias("domain"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 11) / F.lit(float(1 << 53))
+    chosen = F.broadcast(known.where(chance < sample / max(known.count(), 1)))  # bounded by ``sample``
+
+    @F.arrow_udf("array<int>")
+    def present(texts: pa.Array) -> pa.Array:
+        text, feature, _ = _presence(texts, features)
+        ends = np.searchsorted(text, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))
+
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "domain", present("text").alias("features"))
+    rows = stage(rows.dropDuplicates(["doc_id"]).dropDuplicates(["domain", "features"]))
+    per_domain = np.zeros(len(domains))
+    for k, n in rows.groupBy("domain").count().collect():
+        per_domain[k] = n
+    seen = rows.select("doc_id", "domain", F.explode("features").alias("feature"))
+    counted = seen.groupBy("domain", "feature").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros((features, len(domains)))
+    counts[counted["feature"].to_numpy(), counted["domain"].to_numpy()] = counted["n"].to_numpy()
+    telling = _telling(counts, per_domain)
+
+    @F.arrow_udf("array<int>")
+    def places(found: pa.Array) -> pa.Array:
+        lists = [np.flatnonzero(np.isin(telling, x.values.to_numpy(), assume_unique=True)) for x in found]
+        return pa.array(lists, pa.list_(pa.int32()))
+
+    learnt = rows.select("domain", places("features").alias("at")).toArrow().combine_chunks()
+    at, domain = learnt["at"].combine_chunks(), learnt["domain"].to_numpy()
+    row = np.repeat(np.arange(len(domain)), np.diff(at.offsets.to_numpy()))
+    weights = _fit_weights(row, at.flatten().to_numpy(), len(telling), domain, len(domains))
+    return DomainModel(telling, weights, (per_domain + 1) / (per_domain + 1).sum())
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel, features: int = FEATURES) -> DataFrame:
@@ -101,7 +154,7 @@ def with_posteriors(docs: DataFrame, model: DomainModel, features: int = FEATURE
     @F.arrow_udf("struct<n_tokens:bigint,posterior:array<double>>")
     def judge(texts: pa.Array) -> pa.Array:
         posterior, n_words = model.posteriors(texts, features)
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(posterior.ravel()), len(model.domains))
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(posterior.ravel()), posterior.shape[1])
         return pa.StructArray.from_arrays([pa.array(n_words), lists.cast(pa.list_(pa.float64()))], ["n_tokens", "posterior"])
 
     return docs.select("doc_id", judge("text").alias("judged")).select("doc_id", "judged.*")
@@ -122,7 +175,8 @@ def fit_rates(judged: DataFrame, targets: Mapping[str, float], domains: list[str
 
     ``targets`` are shares; ``budget`` is the wanted number of tokens, by
     default so many that the domain with the largest share is taken once.  A
-    domain without tokens can't be reached and is left out of the fit.
+    domain that hardly any document belongs to can't be reached without
+    distorting the others and is left out of the fit.
     """
     k = len(domains)
     p, tokens = [F.col("posterior")[i] for i in range(k)], F.col("n_tokens")
@@ -135,12 +189,13 @@ def fit_rates(judged: DataFrame, targets: Mapping[str, float], domains: list[str
     share = np.array([float(targets.get(d, 0.0)) for d in domains])
     share /= share.sum()
     wanted = share * (budget or have[share.argmax()] / share.max())
-    downhill = np.linalg.pinv(curvature, rcond=1e-6)  # scales the step in every direction to the tokens behind it
+    downhill = np.linalg.pinv(curvature, rcond=LEAST_SHARE)  # scales every direction to the tokens behind it
+    reachable = curvature @ downhill
     steps: list[np.ndarray] = []
     for _ in range(STEPS):
         rate = _rate(steps)
         reached = np.array(judged.agg(*[F.sum(rate * tokens * x) for x in p]).first(), float)
-        if np.abs(wanted - reached).max() <= tolerance * n:
+        if np.abs(reachable @ (wanted - reached)).max() <= tolerance * n:
             break
         steps.append(downhill @ (wanted - reached) / n)
     return judged.withColumn("rate", _rate(steps))
