@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from zoneflow.llm import (
     token_totals, urls,
 )
 from zoneflow.llm.components import smallest_reachable
+from zoneflow.llm.words import words_of
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORDS = "river stone cloud amber violet copper meadow lantern harbour willow ember quartz".split()
@@ -125,6 +127,13 @@ def test_repetitive_text_is_not_sampled(spark, empty):
     assert quality.resample(empty, target).count() == quality.keep_sampled(empty, target).count() == 0
 
 
+def test_words_of_a_slice_are_those_of_its_texts():
+    texts = ["Été one", "two Ünd", "THREE ñandú", "", "vier fünf"]
+    found = words_of(pa.array(texts).slice(1, 4))
+    assert [found.distinct[c] for c in found.code] == ["two", "Ünd", "three", "ñandú", "vier", "fünf"]
+    assert found.text.tolist() == [0, 0, 1, 1, 3, 3]
+
+
 def test_rates_meet_the_targets(spark, empty):
     rng = random.Random(4)
     made = [" ".join(rng.choices(WORDS[:6] if i % 4 else WORDS[6:], k=50)) for i in range(400)] + [None, ""]

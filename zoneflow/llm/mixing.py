@@ -26,6 +26,8 @@ from zoneflow.session import stage
 FEATURES = 1 << 18
 #: Log-likelihood ratio from which a word counts as a sign of some domain.
 SIGNIFICANT = 30.0
+#: Texts whose words a task holds in memory together.
+TEXTS_AT_ONCE = 500
 #: Telling words that the classifier weighs, at most.
 MAX_TELLING = 4096
 #: Labelled documents that the classifier learns from, about.
@@ -41,13 +43,19 @@ SEED = 29
 
 def _presence(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which hashed words and punctuation each text holds at least once, and its number of words."""
-    text, code, distinct = words_of(texts)
-    core, tail = (h[code] if len(code) else np.empty(0, np.uint64) for h in hash_words(distinct))
-    again = np.concatenate([[False], (code[1:] == code[:-1]) & (text[1:] == text[:-1])])[: len(code)]
-    core[again] = 1
-    feature = (np.concatenate([core, tail[tail > 0]]) % np.uint64(features)).astype(np.int64)
-    seen = np.unique(np.concatenate([text, text[tail > 0]]) * features + feature)
-    return seen // features, seen % features, np.bincount(text, minlength=len(texts))
+    texts_seen, features_seen, lengths = [], [], []
+    for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+        some = texts.slice(start, TEXTS_AT_ONCE)
+        text, code, distinct = words_of(some)
+        core, tail = (h[code] if len(code) else np.empty(0, np.uint64) for h in hash_words(distinct))
+        again = np.concatenate([[False], (code[1:] == code[:-1]) & (text[1:] == text[:-1])])[: len(code)]
+        core[again] = 1
+        feature = (np.concatenate([core, tail[tail > 0]]) % np.uint64(features)).astype(np.int64)
+        seen = np.unique(np.concatenate([text, text[tail > 0]]) * features + feature)
+        texts_seen.append(seen // features + start)
+        features_seen.append((seen % features).astype(np.int32))
+        lengths.append(np.bincount(text, minlength=len(some)))
+    return np.concatenate(texts_seen), np.concatenate(features_seen), np.concatenate(lengths)
 
 
 class DomainModel:

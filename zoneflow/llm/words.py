@@ -21,7 +21,9 @@ class Words(NamedTuple):
 
 def words_of(texts: pa.Array) -> Words:
     """NULL and empty texts have no words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # Lower-cased before the cast: Arrow garbles the lower-cased slice of a large array.
+    lower = pc.ascii_lower(pc.fill_null(texts, ""))
+    lists = pc.ascii_split_whitespace(lower.cast(pa.large_string()))
     found = lists.flatten().dictionary_encode()
     code = found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
