@@ -125,6 +125,9 @@ def test_repetitive_text_is_not_sampled(spark, empty):
     assert quality.resample(docs, target, k=25, buckets=256).where("sampled").count() == 25
     assert {r.doc_id for r in quality.keep_sampled(docs, target, buckets=256).collect()} == {i for i, s in rows.items() if s}
     assert quality.resample(empty, target).count() == quality.keep_sampled(empty, target).count() == 0
+    few = quality.ngram_weights(docs, target, buckets=256, target_sample=25)
+    weight = {r.doc_id: r.w for r in docs.select("doc_id", quality.log_weight(few).alias("w")).collect()}
+    assert min(weight[i] for i in range(200)) > max(weight[i] for i in range(200, 300))
 
 
 def test_words_of_a_slice_are_those_of_its_texts():

@@ -30,6 +30,8 @@ BUCKETS = 1 << 14
 PRIOR = 4
 #: A document whose log weight is lower doesn't count towards the size of the sample.
 NEGLIGIBLE = -7.0
+#: Target documents that the target model learns from, about.
+TARGET_SAMPLE = 20_000
 SEED = 17
 
 
@@ -45,14 +47,20 @@ def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return of, (np.concatenate([core, tail[tail > 0], pair[same]]) % np.uint64(buckets)).astype(np.int64)
 
 
-def ngram_weights(docs: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+def ngram_weights(
+    docs: DataFrame, target: DataFrame, buckets: int = BUCKETS, target_sample: int = TARGET_SAMPLE
+) -> np.ndarray:
     """Per bucket the log of target over raw probability; ``target`` holds the ``doc_id`` of good documents.
 
-    The counts cover all texts.  The target model starts from the raw one, so
-    that few target documents move the weights little, and none leave them at
-    zero.
+    The raw model counts all texts.  The target model learns from about
+    ``target_sample`` good documents, chosen by a hash of the id, so that their
+    ids can be broadcast and no text has to move.  It starts from the raw
+    model, so that few target documents move the weights little, and none
+    leave them at zero.
     """
     good = target.select(F.col("doc_id").alias("_good")).where("_good is not null").distinct()
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit("target"), "_good"), 11) / F.lit(float(1 << 53))
+    good = F.broadcast(good.where(chance < target_sample / max(good.count(), 1)))  # bounded by ``target_sample``
     marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
