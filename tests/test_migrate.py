@@ -140,7 +140,7 @@ def test_skip_mode_leaves_undated_rows_out(spark):
 def test_count_messages(hand_worked):
     from zoneflow.plans.migrate import count_messages
 
-    msgs = count_messages(hand_worked.counts())
+    msgs = count_messages(hand_worked.counts(hand_worked.model_tables()))
     assert "zones: 6 Zeilen in [gszone] eingefuegt." in msgs
     assert "areals: 3 Zeilen in [rechtsvorschriftgwsareal] eingefuegt." in msgs
     assert msgs[0] == "sectors: 0 Zeilen in [gsbereich] eingefuegt."

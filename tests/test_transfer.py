@@ -5,7 +5,7 @@ from zoneflow.plans import transfer
 from zoneflow.sources import tables as io
 
 
-def test_promote_twice_clears_first(spark, data_dir, tmp_path):
+def test_promote_twice_replaces_the_first_copy(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.001")
     model = io.read_tables(spark, root, schemas.MODEL_TABLES)
     target = str(tmp_path / "edit")
@@ -13,7 +13,7 @@ def test_promote_twice_clears_first(spark, data_dir, tmp_path):
     second = transfer.promote(spark, model, target).first().next_id
     assert first == second
     for name, df in model.items():
-        copied = io.read_table(spark, target, name)
+        copied = io.VersionedTables(spark, target).read(name)
         assert copied.count() == df.count()
         assert copied.exceptAll(df).count() == 0
 
@@ -44,3 +44,15 @@ def test_versions_are_published_together_or_not_at_all(spark, tmp_path):
     assert store.read("legal_status").count() == 1
     store.commit(second, ["legal_status"])
     assert store.current() == second and store.read("legal_status").count() == 2
+
+
+def test_created_and_cleared_tables_are_empty(spark, tmp_path):
+    store = io.VersionedTables(spark, str(tmp_path / "model"))
+    tables = {n: schemas.MODEL_TABLES[n] for n in ("legal_status", "legal_document")}
+    rows = spark.createDataFrame([(1, "inKraft", None, None, None, None, None)], schemas.LEGAL_STATUS)
+    first = store.publish({"legal_status": rows})
+    store.create(tables)
+    assert [store.read(n).count() for n in tables] == [1, 0]
+    store.clear(tables)
+    assert [store.read(n).count() for n in tables] == [0, 0]
+    assert store.read("legal_status", first).count() == 1

@@ -54,7 +54,7 @@ def _migration(spark: SparkSession, root: str) -> Migration:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(folder)
+    df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -72,7 +72,7 @@ def migrate_sectors(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "sectors")
     built, _ = migration.migrate_sectors(legacy["legacy_inflow_sector"], legacy["legacy_protection_sector"])
     sectors = _write_and_read(spark, built, f"{folder}/sector_parts.parquet")
-    io.replace_table(io.conform(sectors, schemas.SECTOR_AREA), io.table_path(folder, "sector_area"))
+    io.conform(sectors, schemas.SECTOR_AREA).write.parquet(io.table_path(folder, "sector_area"))
     return sectors
 
 
@@ -91,7 +91,7 @@ def _write_family(spark: SparkSession, root: str, family: str) -> DataFrame:
     }
     folder = new_run_folder(spark, f"{family}s")
     for name, df in written.items():
-        io.replace_table(io.conform(df, schemas.MODEL_TABLES[name]), io.table_path(folder, name))
+        io.conform(df, schemas.MODEL_TABLES[name]).write.parquet(io.table_path(folder, name))
     fam.release()
     return fam.features
 
@@ -127,22 +127,22 @@ def feature_document_links(spark: SparkSession, root: str) -> DataFrame:
     return m.zones.links.unionByName(m.areals.links)
 
 
+def _publish_migration(m: Migration, store: io.VersionedTables) -> dict[str, DataFrame]:
+    """Write the migrated model as a new version and return its tables as written."""
+    try:
+        version = store.publish(m.model_tables())
+    finally:
+        m.release()
+    return {name: store.read(name, version) for name in schemas.MODEL_TABLES}
+
+
 def migrate_all(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the seven model tables, published together; rows per step and target."""
     m = _migration(spark, root)
-    store = io.VersionedTables(spark, new_run_folder(spark, "model"))
-    version = store.begin()
-    for name, df in m.model_tables().items():
-        store.write(version, name, df)
-    store.commit(version, list(schemas.MODEL_TABLES))
-    m.release()
-    messages = count_messages(m.counts())
-    for msg in messages:
+    counts = m.counts(_publish_migration(m, io.VersionedTables(spark, new_run_folder(spark, "model"))))
+    for msg in count_messages(counts):
         log.info(msg)
-    spark.createDataFrame([(msg,) for msg in messages], "msg string").coalesce(1).write.mode("overwrite").text(
-        f"{store.root}/v={version}/_messages"
-    )
-    return spark.createDataFrame(m.counts(), "step string, target string, n_rows bigint")
+    return spark.createDataFrame(counts, "step string, target string, n_rows bigint")
 
 
 def promote_model(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +198,8 @@ def features_without_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_migrated_model(spark: SparkSession, root: str) -> DataFrame:
     """Violations per rule of a freshly migrated model."""
-    m = _migration(spark, root)
-    tables = {**m.model_tables(), **_legacy(spark, root)}
+    written = _publish_migration(_migration(spark, root), io.VersionedTables(spark, new_run_folder(spark, "model")))
+    tables = {**written, **_legacy(spark, root)}
     found = quality.validate_model(tables, _table(spark, root, "code_list"))
     return found.groupBy("table_name", "column_name", "rule", "severity").agg(F.count(F.lit(1)).alias("n"))
 
@@ -292,8 +292,8 @@ def migrated_decree_export(spark: SparkSession, root: str) -> DataFrame:
 
 def migrated_municipality_status(spark: SparkSession, root: str, as_of: datetime.datetime | None = None) -> DataFrame:
     """Municipality report over a freshly migrated model, whose documents lack titles and URLs."""
-    m = _migration(spark, root)
-    return reports.municipality_status(m.model_tables(), _table(spark, root, "municipality"), as_of)
+    written = _publish_migration(_migration(spark, root), io.VersionedTables(spark, new_run_folder(spark, "model")))
+    return reports.municipality_status(written, _table(spark, root, "municipality"), as_of)
 
 
 # --- publication -------------------------------------------------------------

@@ -48,7 +48,7 @@ def features_in_window(model: Mapping[str, DataFrame], window=WINDOW) -> DataFra
 
 
 def write_with_bbox(df: DataFrame, path: str, geom: str = "geometrie", cell: float = 10000.0) -> None:
-    """Write a feature table with stored box columns, clustered by a coarse cell.
+    """Write a new feature table with stored box columns, clustered by a coarse cell.
 
     Rows of one cell land in the same files and row groups, so the min/max
     statistics of the box columns let a window read skip everything else.
@@ -56,9 +56,7 @@ def write_with_bbox(df: DataFrame, path: str, geom: str = "geometrie", cell: flo
     boxed = with_bbox(df, geom)
     cell_x = F.floor(F.col("xmin") / F.lit(cell))
     cell_y = F.floor(F.col("ymin") / F.lit(cell))
-    boxed.repartitionByRange(cell_y, cell_x).sortWithinPartitions(cell_y, cell_x, "xmin").write.mode(
-        "overwrite"
-    ).parquet(path)
+    boxed.repartitionByRange(cell_y, cell_x).sortWithinPartitions(cell_y, cell_x, "xmin").write.parquet(path)
 
 
 def read_window(spark, path: str, schema, window: tuple[float, float, float, float] = WINDOW) -> DataFrame:

@@ -29,6 +29,7 @@ parts, documents (3 per status) and links (3 per part).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -383,20 +384,23 @@ class Migration:
             "zone_document_link": conform(z.links.withColumnRenamed("feature", "schutzzone"), schemas.ZONE_DOCUMENT_LINK),
         }
 
-    def counts(self) -> list[tuple[str, str, int]]:
-        """Rows written per step and target."""
-        z, a = self.zones, self.areals
-        return [
-            ("sectors", "sector", self.n_sectors),
-            ("zones", "status", z.n_status),
-            ("zones", "feature", z.n_features),
-            ("zones", "document", 3 * z.n_status),
-            ("zones", "link", 3 * z.n_features),
-            ("areals", "status", a.n_status),
-            ("areals", "feature", a.n_features),
-            ("areals", "document", 3 * a.n_status),
-            ("areals", "link", 3 * a.n_features),
-        ]
+    def counts(self, written: Mapping[str, DataFrame]) -> list[tuple[str, str, int]]:
+        """Rows per step and target, counted in the model tables that were ``written``."""
+        areal = F.col("t_id") >= self.areals.start  # areals take the last keys
+        shared = {
+            target: written[table].agg(F.count_if(~areal), F.count_if(areal)).first()
+            for target, table in (("status", "legal_status"), ("document", "legal_document"))
+        }
+        rows = [("sectors", "sector", written["sector_area"].count())]
+        families = (("zones", "protection_zone", "zone_document_link"), ("areals", "reserve_areal", "areal_document_link"))
+        for i, (step, features, links) in enumerate(families):
+            rows += [
+                (step, "status", shared["status"][i]),
+                (step, "feature", written[features].count()),
+                (step, "document", shared["document"][i]),
+                (step, "link", written[links].count()),
+            ]
+        return rows
 
 
 # Label of each written target in the count messages, per step.

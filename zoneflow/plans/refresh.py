@@ -17,17 +17,6 @@ from zoneflow.plans.migrate import migrate, migrate_family
 from zoneflow.sources.tables import VersionedTables, conform
 
 
-def _publish(store: VersionedTables, tables: Mapping[str, DataFrame]) -> None:
-    version = store.begin()
-    try:
-        for name, df in tables.items():
-            store.write(version, name, df)
-    except Exception:
-        store.discard(version)
-        raise
-    store.commit(version, list(tables))
-
-
 def _rows(store: VersionedTables) -> dict[str, int]:
     """Rows of every model table that the target holds now."""
     return {n: store.read(n).count() if store.current(n) else 0 for n in schemas.MODEL_TABLES}
@@ -42,7 +31,7 @@ def refresh_model(spark: SparkSession, legacy: Mapping[str, DataFrame], target:
     before = _rows(store)
     migration = migrate(legacy)
     try:
-        _publish(store, migration.model_tables())
+        store.publish(migration.model_tables())
     finally:
         migration.release()
     after = _rows(store)
@@ -71,7 +60,7 @@ def refresh_areals(spark: SparkSession, legacy_zone_areal: DataFrame, target: st
     new = {n: conform(df, schemas.MODEL_TABLES[n]) for n, df in new.items()}
     kept = ("legal_status", "legal_document")
     try:
-        _publish(store, {n: held[n].unionByName(df) if n in kept else df for n, df in new.items()})
+        store.publish({n: held[n].unionByName(df) if n in kept else df for n, df in new.items()})
     finally:
         areals.release()
     after = _rows(store)

@@ -43,15 +43,10 @@ def extract_rows(legacy: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def extract_legacy(spark: SparkSession, legacy: Mapping[str, DataFrame], staging_root: str) -> DataFrame:
     """Replace the three staging tables with the current legacy rows; return what was staged."""
-    staged = extract_rows(legacy)
-    result = None
-    for tag, df in staged.items():
-        path = io.table_path(staging_root, tag)
-        io.create_table(spark, path, schemas.STAGING)
-        io.replace_table(df, path)
-        back = spark.read.schema(schemas.STAGING).parquet(path)
-        result = back if result is None else result.unionByName(back)
-    return result
+    store = io.VersionedTables(spark, staging_root)
+    version = store.publish(extract_rows(legacy))
+    paths = [store.path(version, tag) for tag in STAGING_NAMES.values()]
+    return spark.read.schema(schemas.STAGING).parquet(*paths)
 
 
 def legacy_defaults(today: datetime.date | None = None) -> dict[str, object]:
@@ -68,18 +63,8 @@ def apply_legacy_defaults(entered: DataFrame, schema, today: datetime.date | Non
     return io.conform(io.apply_defaults(entered, legacy_defaults(today)), schema)
 
 
-# Promotion copies parents before children and clears children first.
-PROMOTION_ORDER = list(schemas.MODEL_TABLES)
-CLEAR_ORDER = ["zone_document_link", "areal_document_link", "sector_area", "legal_document",
-               "protection_zone", "reserve_areal", "legal_status"]
-
-
 def promote(spark: SparkSession, model: Mapping[str, DataFrame], target_root: str) -> DataFrame:
-    """Clear the seven target tables, copy the model in with keys unchanged, report the next id."""
-    ordered = {name: schemas.MODEL_TABLES[name] for name in CLEAR_ORDER}
-    io.create_tables(spark, target_root, ordered)
-    io.clear_tables(spark, target_root, ordered)
-    for name in PROMOTION_ORDER:
-        io.append_table(model[name], io.table_path(target_root, name), schemas.MODEL_TABLES[name])
-    copied = [io.read_table(spark, target_root, n) for n in PROMOTION_ORDER]
-    return next_id(copied)
+    """Put the model, keys unchanged, in place of the seven target tables; report the next id."""
+    store = io.VersionedTables(spark, target_root)
+    store.publish({name: io.conform(model[name], schema) for name, schema in schemas.MODEL_TABLES.items()})
+    return next_id([store.read(name) for name in schemas.MODEL_TABLES])

@@ -1,13 +1,11 @@
 """Reading and writing tables as Parquet folders.
 
-Every read uses a declared schema.  Writers follow the usual transfer
-semantics: *replace* empties a table and loads it, *append* adds rows by column
-name, *clear* empties tables, *create* makes a table only when it is absent.
-
-A set of tables that must change together is written as a new version folder
-and published by appending one commit record once every table is written.
-Readers take the newest committed version, so a stopped run leaves the
-previous version visible and a rerun simply writes a new one.
+Every read uses a declared schema.  Tables that are replaced, cleared or
+created together are written as a new version folder and published by
+appending one commit record once every table is written.  Readers take the
+newest committed version, so a stopped run leaves the previous version visible
+and a rerun simply writes a new one.  Nothing that an earlier run wrote is
+overwritten or removed.
 """
 
 from __future__ import annotations
@@ -55,38 +53,11 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty table at ``path`` unless one exists."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Empty the target, then load ``df`` into it."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows, matched to the target's columns by name."""
     conform(df, schema).write.mode("append").parquet(path)
 
 
-def clear_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Delete every row of a table, keeping the table."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
-def create_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
-    """Create each table under ``root`` that does not exist yet."""
-    for name, schema in tables.items():
-        create_table(spark, table_path(root, name), schema)
-
-
-def clear_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
-    """Delete all rows of the given tables, in the given order (children first)."""
-    for name, schema in tables.items():
-        clear_table(spark, table_path(root, name), schema)
-
-
 class VersionedTables:
     """Tables under ``root`` that are published together, one version at a time."""
 
@@ -112,7 +83,7 @@ class VersionedTables:
         return f"{self.root}/v={version}/{name}.parquet"
 
     def write(self, version: str, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(version, name))
+        df.write.parquet(self.path(version, name))
 
     def commit(self, version: str, names: Iterable[str]) -> None:
         record = self.spark.createDataFrame(
@@ -121,6 +92,28 @@ class VersionedTables:
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{self.COMMITS}")
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> str:
+        """Put ``tables`` in place of those of the same names, all at once; a failure changes nothing."""
+        version = self.begin()
+        try:
+            for name, df in tables.items():
+                self.write(version, name, df)
+        except Exception:
+            self.discard(version)
+            raise
+        self.commit(version, list(tables))
+        return version
+
+    def clear(self, schemas: Mapping[str, T.StructType]) -> None:
+        """Leave the named tables without rows."""
+        self.publish({name: self.spark.createDataFrame([], schema) for name, schema in schemas.items()})
+
+    def create(self, schemas: Mapping[str, T.StructType]) -> None:
+        """Make those of the named tables that don't exist yet, without rows."""
+        missing = {name: schema for name, schema in schemas.items() if self.current(name) is None}
+        if missing:
+            self.clear(missing)
+
     def discard(self, version: str) -> None:
         """Remove what this run wrote for a version that it doesn't commit."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}")

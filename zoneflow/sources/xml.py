@@ -156,9 +156,8 @@ def from_records(records: DataFrame, table: str) -> DataFrame:
 
 def write_table(df: DataFrame, table: str, folder: str) -> None:
     cls, _ = CLASSES[table]
-    to_records(df, table).write.mode("overwrite").option("rowTag", cls).option("rootTag", "DATASECTION").option(
-        "nullValue", None
-    ).xml(folder)
+    records = to_records(df, table).write.option("rowTag", cls).option("rootTag", "DATASECTION")
+    records.option("nullValue", None).xml(folder)
 
 
 def read_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
@@ -178,7 +177,7 @@ def table_folder(root: str, table: str) -> str:
 
 
 def export_model(model: Mapping[str, DataFrame], root: str) -> None:
-    """Write each model table as a folder of transfer records under ``root``."""
+    """Write each model table as a new folder of transfer records under ``root``."""
     for table in schemas.MODEL_TABLES:
         write_table(model[table], table, table_folder(root, table))
 
