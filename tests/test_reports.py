@@ -2,8 +2,11 @@
 
 import json
 
-from zoneflow import jobs
+import pytest
+
+from zoneflow import jobs, schemas
 from zoneflow.plans import publication
+from zoneflow.sources import tables as io
 
 
 def test_decree_export_is_ordered_by_label_then_type(spark, data_dir):
@@ -28,6 +31,25 @@ def test_publication_view_is_the_table_as_json(spark, data_dir):
             assert d["publiziertab"] == (e.publiziertab.isoformat() if e.publiziertab else None)
 
 
+@pytest.mark.parametrize("job", [jobs.publication_table, jobs.zone_publication_view])
+def test_published_dates_and_documents_are_those_of_the_model(spark, data_dir, job):
+    root = str(data_dir / "sf0.001")
+    model = {n: io.read_table(spark, root, n).drop("geometrie").collect() for n in schemas.MODEL_TABLES if n != "sector_area"}
+    dates = {r.t_id: r.rechtskraftdatum for r in model["legal_status"]}
+    titles = {r.t_id: r.titel for r in model["legal_document"]}
+    tables = [("protection_zone", "zone_document_link", "schutzzone")]
+    if job is jobs.publication_table:
+        tables.append(("reserve_areal", "areal_document_link", "areal"))
+    expected = {}
+    for features, links, key in tables:
+        for f in model[features]:
+            linked = sorted({x.rechtsvorschrift for x in model[links] if x[key] == f.t_id} & set(titles))
+            expected[f.t_id] = (dates.get(f.astatus), [(d, titles[d]) for d in linked])
+    found = job(spark, root).select("t_id", "rechtskraftdatum", "dokumente").collect()
+    assert {r.t_id: (r.rechtskraftdatum, [(d.t_id, d.titel) for d in r.dokumente]) for r in found} == expected
+    assert any(docs for _, docs in expected.values()) and len(found) == len(expected)
+
+
 def test_zone_view_wording_and_registration(spark, data_dir):
     view = jobs.zone_publication_view(spark, str(data_dir / "sf0.01"))
     pairs = view.select("istaltrechtlich", "istaltrechtlich_text").distinct().collect()

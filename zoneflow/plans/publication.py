@@ -1,8 +1,8 @@
 """Publication layers: zones and areals with effective date and documents.
 
 Document lists are built per feature from the link tables (distinct
-documents, sorted by key) and joined back once; effective dates come from a
-left join to the status table.
+documents, sorted by key); effective dates come from a left join to the status
+table.  Both meet the features in one join.
 """
 
 from __future__ import annotations
@@ -26,18 +26,21 @@ def _empty_docs() -> F.Column:
     return F.array().cast(T.ArrayType(DOCUMENT_ENTRY))
 
 
-def _with_documents(features: DataFrame, family: str, links: DataFrame, docs: DataFrame) -> DataFrame:
-    lists = docs_ops.document_lists(links, docs).filter(F.col("family") == F.lit(family)).select(
-        F.col("feature").alias("_f"), F.col("dokumente").cast(T.ArrayType(DOCUMENT_ENTRY)).alias("_docs")
-    )
-    return features.join(lists, F.col("t_id") == F.col("_f"), "left").withColumn(
-        "dokumente", F.coalesce(F.col("_docs"), _empty_docs())
-    ).drop("_f", "_docs")
-
+def _with_date_and_documents(features: DataFrame, family: str, model: Mapping[str, DataFrame]) -> DataFrame:
+    """``features`` with ``rechtskraftdatum`` and ``dokumente``.
 
-def _with_effective_date(features: DataFrame, status: DataFrame) -> DataFrame:
-    s = status.select(F.col("t_id").alias("_s"), F.col("rechtskraftdatum"))
-    return features.join(s, F.col("astatus") == F.col("_s"), "left").drop("_s")
+    Both are joined to the keys alone, so that many features of one status
+    move no geometry; the features are joined once, on their own key.
+    """
+    status = model["legal_status"].select(F.col("t_id").alias("_s"), "rechtskraftdatum")
+    links = docs_ops.feature_links(model["zone_document_link"], model["areal_document_link"])
+    lists = docs_ops.document_lists(links, model["legal_document"]).where(F.col("family") == family)
+    lists = lists.select(F.col("feature").alias("_f"), F.col("dokumente").cast(T.ArrayType(DOCUMENT_ENTRY)))
+    keys = features.select(F.col("t_id").alias("_t"), F.col("astatus").alias("_a")).distinct()
+    about = keys.join(status, F.col("_a") == F.col("_s"), "left").join(lists, F.col("_t") == F.col("_f"), "left")
+    about = about.select("_t", "_a", "rechtskraftdatum", F.coalesce("dokumente", _empty_docs()).alias("dokumente"))
+    own = F.col("t_id").eqNullSafe(F.col("_t")) & F.col("astatus").eqNullSafe(F.col("_a"))
+    return features.join(about, own).drop("_t", "_a")
 
 
 def compliance(istaltrechtlich) -> F.Column:
@@ -47,12 +50,10 @@ def compliance(istaltrechtlich) -> F.Column:
 
 def publication_table(model: Mapping[str, DataFrame]) -> DataFrame:
     """One row per zone and areal: type, compliance, effective date, documents, polygon."""
-    links = docs_ops.feature_links(model["zone_document_link"], model["areal_document_link"])
-    docs = model["legal_document"]
     frames = []
     for family, table in (("zone", "protection_zone"), ("areal", "reserve_areal")):
         f = model[table].select("t_id", "typ", "istaltrechtlich", "astatus", "geometrie")
-        f = _with_documents(_with_effective_date(f, model["legal_status"]), family, links, docs)
+        f = _with_date_and_documents(f, family, model)
         frames.append(
             f.select(
                 "t_id",
@@ -83,9 +84,8 @@ def publication_view(table: DataFrame, name: str = PUBLICATION_VIEW) -> DataFram
 def zone_publication_view(model: Mapping[str, DataFrame], yes: str = YES, no: str = NO,
                           name: str = ZONE_VIEW) -> DataFrame:
     """Zones with old-law flag and wording, effective date and documents; registered as a view."""
-    links = docs_ops.feature_links(model["zone_document_link"], model["areal_document_link"])
     z = model["protection_zone"].select("t_id", "typ", "istaltrechtlich", "astatus", "geometrie")
-    z = _with_documents(_with_effective_date(z, model["legal_status"]), "zone", links, model["legal_document"])
+    z = _with_date_and_documents(z, "zone", model)
     view = z.select(
         "t_id",
         "typ",
