@@ -250,3 +250,11 @@ def test_suffix_tree_beats_word_frequencies(spark, empty):
     assert all(rows[i].score > rows[i].base_score + 10 for i in range(0, 300, 3))
     assert rows[300].n_tokens == rows[301].n_tokens == 1 and rows[302].n_tokens == 3
     assert suffix_tree.score(empty.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_contexts_count_alike_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    filler = [" ".join(rng.choices(WORDS, k=1000)) for _ in range(1500)]
+    docs = make(spark, filler + ["rare pair"] * 12 + ["rare pair"])
+    row = suffix_tree.score(docs.withColumn("held_out", F.col("doc_id") == 1512)).where("held_out").first()
+    assert row.train_tokens > 1_500_000 and row.score > row.base_score + 8

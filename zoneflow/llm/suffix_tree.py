@@ -12,8 +12,9 @@ Neither the vocabulary nor the n-grams fit into one task.  The texts are cut
 into chunks of numbered words.  A chunk asks for the total counts of its
 distinct n-grams; the requests meet by n-gram hash, are added up there, and
 the totals go back to the chunks that asked.  Frequent n-grams are added up
-within a chunk first, so no hash is a hot spot.  Only the states, whose
-number is bounded by the frequency they need, pass through the driver.
+within a chunk first, so no hash is a hot spot.  The states are chosen in the
+same way: what a context's n-grams gain meets by context hash, and each chunk
+learns which of its own contexts are states.
 """
 
 from __future__ import annotations
@@ -36,9 +37,7 @@ from zoneflow.session import shuffle_partitions, stage
 
 #: Words in the longest context.
 DEPTH = 2
-#: A context needs this share of all training tokens, so a level has at most 100,000 states.
-STATE_SHARE = 1e-5
-#: ... and this number of occurrences in any case.
+#: Occurrences in training that a context needs, whatever the size of the corpus.
 STATE_COUNT = 8
 #: Least gain of a state over the next shorter one, in nats per occurrence.
 DIVERGENCE = 0.01
@@ -51,15 +50,8 @@ TOKENS_PER_SUM = 4_000_000
 
 _END = np.uint64(0x9AE16A3B2F90404F)
 _CHUNK = "chunk bigint, tokens bigint, docs array<bigint>, training array<boolean>, lengths array<bigint>, codes binary, words binary"
-_REQUEST = "chunk bigint, bucket bigint, keys binary, counts binary"
-_REPLY = "chunk bigint, level int, bucket bigint, totals binary, distinct bigint, tokens bigint"
-
-
-class Level(NamedTuple):
-    """States of one context length, sorted by context hash, with their backoff weights."""
-
-    context: np.ndarray
-    backoff: np.ndarray
+_REQUEST = "chunk bigint, states boolean, bucket bigint, keys binary, counts binary, gains binary"
+_REPLY = "chunk bigint, states boolean, level int, bucket bigint, totals binary, distinct bigint, tokens bigint"
 
 
 class Root(NamedTuple):
@@ -143,106 +135,140 @@ class _Reading:
         self.place = np.arange(len(self.codes)) - np.repeat(starts, self.lengths)
         self.level, self.asked, self.gram = 0, np.ones(len(self.codes), bool), self.words[self.codes]
         self.keys, self.which = self.words, self.codes
+        self._take()
 
-    def deepen(self, least: float) -> None:
-        """Go on to contexts that are one word longer; ``count`` of this level must be known."""
+    def deepen(self) -> None:
+        """Go on to contexts that are one word longer."""
         start = self.place == 0
+        before = np.zeros(len(self.codes), np.int64)
+        before[self.asked] = self.which
+        before = np.concatenate([[0], before[:-1]])
         context = np.concatenate([[_END], self.gram[:-1]])
         seen = np.concatenate([[0], self.count[:-1]])
         if self.level == 0:  # the end of the text before stands for the start of a text
-            context[start], seen[start] = _END, self.ends
+            context[start], seen[start], before[start] = _END, self.totals[0], 0
         self.level += 1
-        self.context, self.context_count = context, seen
-        self.asked = (self.place >= self.level - 1) & (seen >= least)
+        self.context_count = seen
+        self.asked = (self.place >= self.level - 1) & (seen >= STATE_COUNT)
+        used = np.bincount(before[self.asked], minlength=len(self.keys)) > 0
+        self.contexts, self.context = self.keys[used], (np.cumsum(used) - 1)[before[self.asked]]
         self.gram = _extend(context, self.words[self.codes])
         self.keys, self.which = np.unique(self.gram[self.asked], return_inverse=True)
+        self._take()
 
-    def _order(self) -> tuple[np.ndarray, np.ndarray]:
-        bucket = (self.keys % np.uint64(self.buckets)).astype(np.int64)
-        return np.lexsort((self.keys, bucket)), bucket
-
-    def requests(self) -> Iterator[tuple]:
-        order, bucket = self._order()
-        own = np.bincount(self.which[self.training[self.asked]], minlength=len(self.keys))[order]
-        keys, cuts = self.keys[order], np.flatnonzero(np.diff(bucket[order])) + 1
-        for part, k, n in zip(np.split(bucket[order], cuts), np.split(keys, cuts), np.split(own, cuts)):
-            if len(k):
-                yield int(self.row.chunk), int(part[0]), pack(k), pack(n.astype(np.uint32))
-
-    def take(self, replies) -> None:
-        own = sorted((r["bucket"], r["totals"]) for r in replies if r["level"] == self.level)
-        totals = np.zeros(len(self.keys), np.int64)
-        if own:
-            totals[self._order()[0]] = np.concatenate([unpack(t, np.uint64) for _, t in own])
-        self.count = np.zeros(len(self.codes), np.int64)
-        self.count[self.asked] = totals[self.which]
-        if self.level == 0:
-            self.ends = totals[0]
+    def _order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bucket = (keys % np.uint64(self.buckets)).astype(np.int64)
+        return np.lexsort((keys, bucket)), bucket
 
+    def _told(self, states: bool, keys: np.ndarray, kind: type) -> np.ndarray:
+        """The replies of this level in the order of ``keys``, 0 where there are none."""
+        own = sorted((r["bucket"], r["totals"]) for r in self.row.replies if r["level"] == self.level and r["states"] == states)
+        told = np.zeros(len(keys), kind)
+        if own:
+            told[self._order(keys)[0]] = np.concatenate([unpack(t, kind) for _, t in own])
+        return told
 
-def _read(row, root: Root, tree: list[Level], least: float, buckets: int, level: int) -> tuple[_Reading, np.ndarray]:
-    """The chunk at ``level``, and each token's probability under the states of ``tree``."""
+    def _take(self) -> None:
+        told = self._told(False, self.keys, np.uint64) if hasattr(self.row, "replies") else np.zeros(len(self.keys), np.uint64)
+        self.totals, self.speaks = (told >> np.uint64(1)).astype(np.int64), (told & np.uint64(1)).astype(bool)
+        self.count = np.zeros(len(self.codes), np.int64)
+        self.count[self.asked] = self.totals[self.which]
+
+    def _parts(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Every bucket with the places of its keys."""
+        order, bucket = self._order(keys)
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(part):
+                yield int(bucket[part[0]]), part
+
+    def ask_counts(self) -> Iterator[tuple]:
+        own = np.bincount(self.which[self.training[self.asked]], minlength=len(self.keys)).astype(np.uint32)
+        for bucket, part in self._parts(self.keys):
+            yield int(self.row.chunk), False, bucket, pack(self.keys[part]), pack(own[part]), None
+
+    def ask_states(self, chance: np.ndarray) -> Iterator[tuple]:
+        """All contexts, with the gains over ``chance`` of the n-grams that this chunk speaks for.
+
+        An n-gram gains the same wherever it stands, so one chunk reports it for all.
+        """
+        place, context = np.zeros(len(self.keys), np.int64), np.zeros(len(self.keys), np.int64)
+        place[self.which], context[self.which] = np.flatnonzero(self.asked), self.context
+        own = self.speaks & (self.totals > 0)
+        place, context, n = place[own], context[own], self.totals[own]
+        ratio = (n - 1) / (self.context_count[place] - 1) / chance[place]
+        counts = np.bincount(context, n, len(self.contexts)).astype(np.uint64)
+        gains = np.empty((len(self.contexts), len(BACKOFF)), np.float32)
+        for i, back in enumerate(BACKOFF):
+            gains[:, i] = np.bincount(context, n * np.log((1 - back) * ratio + back), len(self.contexts))
+        for bucket, part in self._parts(self.contexts):
+            told = gains[part[counts[part] > 0]]
+            yield int(self.row.chunk), True, bucket, pack(self.contexts[part]), pack(counts[part]), pack(told.ravel())
+
+
+def _read(row, root: Root, buckets: int, level: int) -> tuple[_Reading, np.ndarray]:
+    """The chunk at ``level``, and each token's probability under the states known so far."""
     reading = _Reading(row, buckets)
-    reading.take(row.replies)
     chance = (reading.count + 1) / (root.tokens + root.words + 1)
     while reading.level < level:
-        reading.deepen(least)
-        reading.take(row.replies)
-        if reading.level <= len(tree) and len(tree[reading.level - 1].context):
-            states = tree[reading.level - 1]
-            at = np.minimum(np.searchsorted(states.context, reading.context), len(states.context) - 1)
-            known = reading.asked & (states.context[at] == reading.context)
-            back = states.backoff[at[known]]
-            share = reading.count[known] / reading.context_count[known]
-            chance[known] = (1 - back) * share + back * chance[known]
+        reading.deepen()
+        state = reading._told(True, reading.contexts, np.uint8)[reading.context]
+        known = np.flatnonzero(reading.asked)[state > 0]
+        back = BACKOFF[state[state > 0] - 1]
+        share = reading.count[known] / reading.context_count[known]
+        chance[known] = (1 - back) * share + back * chance[known]
     return reading, chance
 
 
-def _ask(rows: Iterator[pd.DataFrame], least: float, buckets: int, level: int) -> Iterator[pd.DataFrame]:
+def _ask(rows: Iterator[pd.DataFrame], root: Root | None, buckets: int, level: int) -> Iterator[pd.DataFrame]:
+    """Requests for the counts of ``level`` and, from the counts before it, for the states one word shorter."""
     for frame in rows:
         for row in frame.itertuples():
-            reading = _Reading(row, buckets)
-            for _ in range(level):
-                reading.take(row.replies)
-                reading.deepen(least)
-            yield pd.DataFrame(reading.requests(), columns=["chunk", "bucket", "keys", "counts"])
+            if level == 0:
+                asked = list(_Reading(row, buckets).ask_counts())
+            else:
+                reading, chance = _read(row, root, buckets, level - 1)
+                asked = list(reading.ask_states(chance)) if level > 1 else []
+                reading.deepen()
+                asked += reading.ask_counts()
+            yield pd.DataFrame(asked, columns=["chunk", "states", "bucket", "keys", "counts", "gains"])
 
 
-def _add_up(frame: pd.DataFrame, level: int) -> pd.DataFrame:
-    """Total counts of the n-grams of one bucket, for every chunk that asked."""
+def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
+    """Total counts of the n-grams of one bucket, or its states, for every chunk that asked.
+
+    A count is doubled, and odd for the one chunk that speaks for the n-gram.
+    A state is the number of its backoff weight, counted from 1.
+    """
+    frame = frame.sort_values("chunk")
+    states = bool(frame["states"].iloc[0])
     keys = [unpack(k, np.uint64) for k in frame["keys"]]
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([unpack(n, np.uint32) for n in frame["counts"]])
+    distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    counts = np.concatenate([unpack(n, np.uint64 if states else np.uint32) for n in frame["counts"]])
     totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)
+    if states:
+        gains = np.concatenate([unpack(g, np.float32) for g in frame["gains"]]).reshape(-1, len(BACKOFF))
+        best, most = np.zeros(len(distinct), np.uint8), np.full(len(distinct), -np.inf)
+        for i in range(len(BACKOFF)):
+            gain = np.bincount(which[counts > 0], gains[:, i], len(distinct))
+            best[gain > most] = i + 1
+            most = np.maximum(most, gain)
+        best[(totals == 0) | (most < DIVERGENCE * totals)] = 0
+        told, found = best[which], int((best > 0).sum())
+    else:
+        told, found = totals[which] * np.uint64(2), int((totals > 0).sum())
+        told[first] += np.uint64(1)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    out = frame[["chunk", "bucket"]].assign(level=level, totals=[pack(t) for t in np.split(totals[which], cuts)])
+    out = frame[["chunk", "states", "bucket"]].assign(level=level - states, totals=[pack(t) for t in np.split(told, cuts)])
     once = np.arange(len(out)) == 0
-    out["distinct"], out["tokens"] = once * int((totals > 0).sum()), once * int(totals.sum())
-    return out[["chunk", "level", "bucket", "totals", "distinct", "tokens"]]
+    out["distinct"], out["tokens"] = once * found, once * int(totals.sum())
+    return out[["chunk", "states", "level", "bucket", "totals", "distinct", "tokens"]]
 
 
-def _gains(rows: Iterator[pd.DataFrame], root: Root, tree: list[Level], least: float, buckets: int) -> Iterator[pd.DataFrame]:
-    """What every context of the next level would gain over the states so far, for each backoff weight."""
+def _scores(rows: Iterator[pd.DataFrame], root: Root, buckets: int, depth: int) -> Iterator[pd.DataFrame]:
     for frame in rows:
         for row in frame.itertuples():
-            at, chance = _read(row, root, tree, least, buckets, len(tree) + 1)
-            used = at.asked & at.training
-            context, which = np.unique(at.context[used], return_inverse=True)
-            share = (at.count[used] - 1) / (at.context_count[used] - 1)
-            shorter = chance[used]
-            out = {"context": context.view(np.int64), "n": np.bincount(which, minlength=len(context))}
-            for i, back in enumerate(BACKOFF):
-                gain = np.log((1 - back) * share / shorter + back)
-                out[f"gain_{i}"] = np.bincount(which, gain, len(context))
-            yield pd.DataFrame(out)
-
-
-def _scores(rows: Iterator[pd.DataFrame], root: Root, tree: list[Level], least: float, buckets: int) -> Iterator[pd.DataFrame]:
-    for frame in rows:
-        for row in frame.itertuples():
-            at, chance = _read(row, root, tree, least, buckets, len(tree))
+            at, chance = _read(row, root, buckets, depth)
             own = _Reading(row, buckets)
-            own.take(row.replies)
             starts = np.cumsum(at.lengths) - at.lengths
             base = np.log10((own.count + 1) / (root.tokens + root.words + 1))
             yield pd.DataFrame(
@@ -258,16 +284,6 @@ def _scores(rows: Iterator[pd.DataFrame], root: Root, tree: list[Level], least:
             )
 
 
-def _states(gains: DataFrame) -> Level:
-    columns = [f"gain_{i}" for i in range(len(BACKOFF))]
-    summed = gains.groupBy("context").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in columns])
-    found = summed.where(F.greatest(*columns) >= DIVERGENCE * F.col("n")).toPandas()
-    context = found["context"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(context)
-    best = found[columns].to_numpy().argmax(axis=1) if len(found) else np.empty(0, np.int64)
-    return Level(context[order], BACKOFF[best[order]])
-
-
 def score(docs: DataFrame, held_out: str = "held_out", depth: int = DEPTH) -> DataFrame:
     """One row per document with its log10 probability under a tree learnt from the others.
 
@@ -285,30 +301,26 @@ def score(docs: DataFrame, held_out: str = "held_out", depth: int = DEPTH) -> Da
     chunks = chunks.persist(StorageLevel.DISK_ONLY)  # stays where the replies go
     buckets = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0] // TOKENS_PER_SUM + 1
 
-    def answered(asking: DataFrame, level: int) -> DataFrame:
-        def add_up(requests: pd.DataFrame) -> pd.DataFrame:
-            return _add_up(requests, level)
-
-        return stage(asking.groupBy("bucket").applyInPandas(add_up, _REPLY))
-
     def informed(replies: list[DataFrame]) -> DataFrame:
         told = replies[0]
         for more in replies[1:]:
             told = told.unionByName(more)
-        told = told.groupBy("chunk").agg(F.collect_list(F.struct("level", "bucket", "totals")).alias("replies"))
+        told = told.groupBy("chunk").agg(F.collect_list(F.struct("states", "level", "bucket", "totals")).alias("replies"))
         return chunks.join(told.hint("merge"), "chunk")
 
-    replies = [answered(chunks.mapInPandas(partial(_ask, least=0, buckets=buckets, level=0), _REQUEST), 0)]
+    def answered(asking: DataFrame, root: Root | None, level: int) -> DataFrame:
+        def answer(requests: pd.DataFrame) -> pd.DataFrame:
+            return _answer(requests, level)
+
+        asked = asking.mapInPandas(partial(_ask, root=root, buckets=buckets, level=level), _REQUEST)
+        return stage(asked.groupBy("states", "bucket").applyInPandas(answer, _REPLY))
+
+    replies = [answered(chunks, None, 0)]
     words, learnt = replies[0].agg(F.sum("distinct"), F.sum("tokens")).first()
-    root, tree = Root(int(learnt or 0), int(words or 0)), []
-    least = max(STATE_COUNT, STATE_SHARE * root.tokens)
-    for level in range(1, depth + 1):
-        ask = partial(_ask, least=least, buckets=buckets, level=level)
-        replies.append(answered(informed(replies).mapInPandas(ask, _REQUEST), level))
-        gains = partial(_gains, root=root, tree=list(tree), least=least, buckets=buckets)
-        columns = ", ".join(f"gain_{i} double" for i in range(len(BACKOFF)))
-        tree.append(_states(informed(replies).mapInPandas(gains, f"context bigint, n bigint, {columns}")))
-    scores = partial(_scores, root=root, tree=tree, least=least, buckets=buckets)
+    root = Root(int(learnt or 0), int(words or 0))
+    for level in range(1, depth + 2):
+        replies.append(answered(informed(replies), root, level))
+    scores = partial(_scores, root=root, buckets=buckets, depth=depth)
     scored = stage(
         informed(replies).mapInPandas(
             scores,
