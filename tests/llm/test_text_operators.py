@@ -258,3 +258,11 @@ def test_contexts_count_alike_in_a_large_corpus(spark):
     docs = make(spark, filler + ["rare pair"] * 12 + ["rare pair"])
     row = suffix_tree.score(docs.withColumn("held_out", F.col("doc_id") == 1512)).where("held_out").first()
     assert row.train_tokens > 1_500_000 and row.score > row.base_score + 8
+
+
+def test_words_that_three_words_predict(spark):
+    rng = random.Random(3)
+    pieces = ["amber on stone river", "copper on stone cloud", "violet by stone meadow"]
+    docs = make(spark, [" ".join(rng.choices(pieces, k=60)) for _ in range(60)])
+    rows = suffix_tree.score(docs.withColumn("held_out", F.col("doc_id") < 5)).where("held_out").collect()
+    assert all(r.score > -60 * math.log10(3) - 6 for r in rows)

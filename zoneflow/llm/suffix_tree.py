@@ -3,7 +3,8 @@
 The next word depends on the longest run of preceding words that the tree
 holds as a state, so contexts vary in length.  A context becomes a state when
 it is frequent enough and its next-word distribution diverges from that of
-the next shorter state.  A state's distribution is its relative frequencies,
+the next shorter state.  Contexts grow word by word until none of a length
+becomes a state.  A state's distribution is its relative frequencies,
 mixed with the shorter state's distribution by the weight that predicts the
 training text best when each occurrence is left out in turn; the root holds
 word frequencies with one added count.
@@ -35,8 +36,6 @@ from pyspark.sql import functions as F
 from zoneflow.llm.words import words_of
 from zoneflow.session import shuffle_partitions, stage
 
-#: Words in the longest context.
-DEPTH = 2
 #: Occurrences in training that a context needs, whatever the size of the corpus.
 STATE_COUNT = 8
 #: Least gain of a state over the next shorter one, in nats per occurrence.
@@ -284,7 +283,7 @@ def _scores(rows: Iterator[pd.DataFrame], root: Root, buckets: int, depth: int)
             )
 
 
-def score(docs: DataFrame, held_out: str = "held_out", depth: int = DEPTH) -> DataFrame:
+def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """One row per document with its log10 probability under a tree learnt from the others.
 
     ``held_out`` names a boolean column; rows where it is true are scored but
@@ -318,8 +317,11 @@ def score(docs: DataFrame, held_out: str = "held_out", depth: int = DEPTH) -> Da
     replies = [answered(chunks, None, 0)]
     words, learnt = replies[0].agg(F.sum("distinct"), F.sum("tokens")).first()
     root = Root(int(learnt or 0), int(words or 0))
-    for level in range(1, depth + 2):
-        replies.append(answered(informed(replies), root, level))
+    depth, found = -1, 1
+    while found:  # the states of a level are known once the next longer n-grams are counted
+        depth += 1
+        replies.append(answered(informed(replies), root, depth + 1))
+        found = depth == 0 or replies[-1].where("states").agg(F.sum("distinct")).first()[0]
     scores = partial(_scores, root=root, buckets=buckets, depth=depth)
     scored = stage(
         informed(replies).mapInPandas(
