@@ -220,6 +220,26 @@ def test_context_finds_identifiers_of_unknown_format(spark, empty):
     assert private_data.find_private_data(empty).count() == 0
 
 
+def test_context_finds_spaced_numbers_and_spelt_addresses(spark):
+    # Numbers and addresses are made up for the test.
+    made = [f"sea phone: +1 (234) 555-{i:04}" for i in range(60)] + [f"sky write to: u{i}@host.example" for i in range(60)]
+    hidden = {
+        "phone": ["044 123 45 67", "0441 234567", "(044) 123-45.67"],
+        "email": ["name(at)host.org", "name [at] host [dot] org", "name@localhost", "name_at_host.org"],
+    }
+    cases = [(kind, value) for kind, values in hidden.items() for value in values]
+    made += [f"{'phone' if kind == 'phone' else 'write to'}: {value}, thanks" for kind, value in cases]
+    rows = {r.doc_id: r.added for r in private_data.find_private_data(make(spark, made)).collect()}
+    for i, (kind, value) in enumerate(cases, 120):
+        assert [(s.kind, made[i][s.start : s.end]) for s in rows[i]] == [(kind, value)]
+
+
+def test_numbers_beside_known_formats_are_candidates():
+    found = lambda t: [c[3] for c in private_data._candidates(t, private_data.base_spans(t)) if c[0] is None]
+    assert found("tel:044 123 45 67 1.2.3.4 ab-12345 12 of 2020.") == ["044 123 45 67", "ab-12345", "2020"]
+    assert len(found("1 " * 200_000 + "1x")) == 1 and found("(at)" * 50_000 + "." * 200_000) is not None
+
+
 def test_totals_follow_changes_and_ignore_repeats(spark, tmp_path):
     counts = lambda rows: spark.createDataFrame(rows, "source string, lang string, tokenizer string, tokens bigint")
     store = token_totals.TokenTotals(spark, str(tmp_path))

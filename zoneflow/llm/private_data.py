@@ -32,8 +32,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-#: A word with at least four digits may be an identifier.
-_IDENTIFIER = re.compile(r"(?<!\S)(?=\S*[0-9])\S++")
+_GROUP = r"[+(\[]*+[0-9][0-9()\[\]./+-]*+(?![^\s,;:!?\"'>}])"
+#: Groups of digits on one line, joined by spaces, brackets, dots or hyphens.
+_NUMBER = re.compile(rf"(?:(?<![^\s\"'<{{])|(?<=[^\W\d_]:)){_GROUP}(?:[ \t\xa0]{{1,2}}(?:[./-][ \t\xa0])?{_GROUP})*+")
+#: A spelt-out ``@``, and what follows it.
+_SPELT_AT = re.compile(r"[ ]?[(\[{<] ?at ?[)\]}>] ?(?=\w)", re.IGNORECASE)
+_HOST = re.compile(r"\S++(?: ?[(\[{<] ?dot ?[)\]}>] ?\w\S*+)*+", re.IGNORECASE)
+#: A word with at least four digits, an inner ``@`` or a host name may be an identifier.
+_WORD = re.compile(r"(?<!\S)(?=\S*(?:[0-9@]|\.\w))\S++")
+_ADDRESS = re.compile(r"\w@\w|[^\W\d_]\.[^\W\d_]{2}")
 _EDGES = "\"'()[]{}<>,;:.!?*|#$%&="
 
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -78,21 +85,61 @@ def _before(text: str, start: int) -> list[str]:
     return [" ".join(words[-n:]) for n in range(1, len(words) + 1)]
 
 
+def _numbers(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Runs of digit groups between the covered spans."""
+    at = 0
+    for a, b in [*covered, (len(text), len(text))]:
+        for m in _NUMBER.finditer(text, at, max(at, a)):
+            if m.end() == len(text) or m.end() < a or text[a].isspace():
+                yield m.span()
+        at = max(at, b)
+
+
+def _spelt_addresses(text: str) -> Iterator[tuple[int, int]]:
+    end = 0
+    for m in _SPELT_AT.finditer(text):
+        start = m.start()
+        while start > end and not text[start - 1].isspace():
+            start -= 1
+        if end <= start < m.start():
+            end = _HOST.match(text, m.end()).end()
+            yield start, end
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation at its edges, but with a bracket that closes inside."""
+    value = text[start:end].rstrip(_EDGES)
+    end = start + len(value)
+    start = end - len(value.lstrip(_EDGES))
+    if start and text[start - 1] in "([" and start > end - len(value) and {"(": ")", "[": "]"}[text[start - 1]] in text[start:end]:
+        start -= 1
+    return start, end
+
+
+def _free(spans: Iterator[tuple[int, int]], covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that touch no covered one; both are in order."""
+    free, at = [], 0
+    for a, b in spans:
+        while at < len(covered) and covered[at][1] <= a:
+            at += 1
+        if at == len(covered) or covered[at][0] >= b:
+            free.append((a, b))
+    return free
+
+
 def _candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple]:
-    covered = sorted((a, b) for _, a, b in spans)
     for kind, a, b in spans:
         yield kind, a, b, text[a:b], _before(text, a)
-    at = 0
-    for m in _IDENTIFIER.finditer(text):
-        while at < len(covered) and covered[at][1] <= m.start():
-            at += 1
-        if at < len(covered) and covered[at][0] < m.end():
-            continue
-        word = m.group()
-        start = m.start() + len(word) - len(word.lstrip(_EDGES))
-        value = word.strip(_EDGES)
-        if sum(c.isdigit() for c in value) >= 4:
-            yield None, start, start + len(value), value, _before(text, start)
+    covered = sorted((a, b) for _, a, b in spans)
+    spelt = _free(_spelt_addresses(text), covered)
+    covered = sorted(covered + spelt)
+    numbers = list(_numbers(text, covered))
+    words = _free((m.span() for m in _WORD.finditer(text)), sorted(covered + numbers))
+    for a, b in sorted(spelt + numbers + words):
+        start, end = _trimmed(text, a, b)
+        value = text[start:end]
+        if sum(c.isdigit() for c in value) >= 4 or _ADDRESS.search(value) or _SPELT_AT.search(value):
+            yield None, start, end, value, _before(text, start)
 
 
 def _find(texts: pd.Series) -> pd.Series:
