@@ -206,6 +206,15 @@ def test_fingerprints_estimate_containment(spark):
     assert got[0] > 0.97 and got[1:] == [1.0, 1.0, 0.0, 0.0]
 
 
+def test_long_texts_contain_short_ones(spark):
+    rng = random.Random(8)
+    long = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
+    pairs = [(" ".join(long), " ".join(long[i : i + 12])) for i in range(0, 2400, 12)]
+    a, b = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+    got = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(sketches.containment(a, b)).collect()]
+    assert sum(got) / len(got) > 0.97
+
+
 def test_base_spans_match_the_plain_patterns():
     assert private_data.base_spans("a@b.c, 1.2.3.4 +1 (234) 555-0000") == [("email", 0, 5), ("ip", 7, 14), ("phone", 15, 32)]
     assert private_data.base_spans("256.1.1.1 a@@b.c 4111 1111 1111 1111") == [("card", 17, 36)]

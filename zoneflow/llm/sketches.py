@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: One hash in so many is kept.
-ONE_IN = 8
+#: One hash in so many is kept.  A text with n shingles has no low hash with a chance of
+#: (1 - 1 / ONE_IN) ** n, and then longer texts that hold it don't show it.
+ONE_IN = 2
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
