@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.selection import kth_largest
-from zoneflow.llm.words import hash_words, words_of
+from zoneflow.llm.words import hash_words, in_slices, words_of
 from zoneflow.session import stage
 
 BUCKETS = 1 << 14
@@ -66,10 +66,11 @@ def ngram_weights(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, buckets), np.int64)
         for batch in batches:
-            of, bucket = _ngrams(batch.column(0), buckets)
-            counts[0] += np.bincount(bucket, minlength=buckets)
             is_good = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            counts[1] += np.bincount(bucket[is_good[of]], minlength=buckets)
+            for start, texts in in_slices(batch.column(0)):
+                of, bucket = _ngrams(texts, buckets)
+                counts[0] += np.bincount(bucket, minlength=buckets)
+                counts[1] += np.bincount(bucket[is_good[start + of]], minlength=buckets)
         yield pa.RecordBatch.from_arrays([np.arange(buckets), *map(pa.array, counts)], ["bucket", "raw", "good"])
 
     counted = marked.select("text", F.col("_good").isNotNull().alias("good")).mapInArrow(
@@ -89,8 +90,11 @@ def log_weight(weights: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        of, bucket = _ngrams(texts, len(weights))
-        return pa.array(np.bincount(of, weights[bucket], minlength=len(texts)).astype(np.float64))
+        weighed = []
+        for _, some in in_slices(texts):
+            of, bucket = _ngrams(some, len(weights))
+            weighed.append(np.bincount(of, weights[bucket], minlength=len(some)).astype(np.float64))
+        return pa.array(np.concatenate(weighed))
 
     return weigh("text")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -10,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text whose words a task holds in memory together.
+SLICE_BYTES = 2 << 20
+
 
 class Words(NamedTuple):
     """All words of a batch of texts in order: A-Z lower-cased, parted by ASCII white space."""
@@ -40,3 +44,18 @@ def hash_words(distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
     tail = [w[len(c) :] for w, c in zip(distinct, core)]
     numbers = lambda parts: np.array([crc32(p.encode("utf-8", "replace")) for p in parts], dtype=np.uint64)
     return numbers(core), numbers(tail)
+
+
+def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in runs of about ``size`` bytes, or one longer text, each with the place where it starts.
+
+    Words take many times the memory of their text, so a large batch has to be
+    worked through in parts.  No texts give one empty run.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts) or start == 0:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop
