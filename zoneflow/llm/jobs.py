@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import contamination, mixing, near_copies, private_data, quality, sharding, suffix_tree, urls
+from zoneflow.llm import (
+    contamination, mixing, near_copies, private_data, quality, repeats, sharding, suffix_tree, urls,
+)
 from zoneflow.sources.tables import table_path
 
 
@@ -109,3 +111,16 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     docs = _table(spark, root, "documents").select("doc_id", "text", (number % 7 == 2).alias("held_out"))
     return suffix_tree.score(docs)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's bytes that repeat an earlier passage, and a digest of those that stay."""
+    found = repeats.find_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
