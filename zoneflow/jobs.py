@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zoneflow import schemas
 from zoneflow.operators import documents as docs_ops
 from zoneflow.operators import quality, relations
-from zoneflow.plans import maps, publication, reports, transfer
+from zoneflow.plans import areas, maps, publication, reports, transfer
 from zoneflow.plans import migrate as migration
 from zoneflow.plans.migrate import Migration, count_messages, migrate
 from zoneflow.session import new_run_folder
@@ -363,3 +363,18 @@ def xml_transfer_export(spark: SparkSession, root: str) -> DataFrame:
             for name in schemas.MODEL_TABLES
         ]
     )
+
+
+# --- protected ground --------------------------------------------------------
+
+
+def municipality_protected_area(spark: SparkSession, root: str) -> DataFrame:
+    return areas.municipality_protected_area(_table(spark, root, "municipality"), _table(spark, root, "protection_zone"))
+
+
+def decree_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return areas.decree_overlaps(_table(spark, root, "protection_zone"))
+
+
+def protection_history(spark: SparkSession, root: str) -> DataFrame:
+    return areas.protection_history(_table(spark, root, "legacy_zone_areal"))
