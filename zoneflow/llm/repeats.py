@@ -21,6 +21,7 @@ in the second sort.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,11 +31,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.packing import pack, pack_sorted, unpack, unpack_sorted
-from zoneflow.session import shuffle_partitions, stage
+from zoneflow.session import stage
 
 #: Bytes that a repeated passage has at least.
 LENGTH = 100
@@ -54,11 +55,13 @@ BLOCK_KEYS = 4_000_000
 SPARE_BITS = 7
 
 TEXT, SAMPLE, SUFFIX = 0, 1, 2
-_CHUNK = "chunk bigint, docs array<bigint>, lengths array<bigint>, data binary"
+_CHUNK = "chunk bigint, docs array<bigint>, named array<boolean>, lengths array<bigint>, data binary"
 _REQUEST = "chunk bigint, kind int, block bigint, keys binary, docs binary"
 _REPLY = "chunk bigint, kind int, block bigint, repeated binary"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
+#: Stands for a missing ``doc_id``, before all others.
+_NONE = -(1 << 63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 #: Positions hashed together, few enough for the processor's cache.
@@ -108,9 +111,10 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     def packed(held: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
         held.sort(key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
         data = np.frombuffer(b"".join(t for _, t in held), np.uint8)
-        row = {"chunk": (task << 32) + n, "docs": [d for d, _ in held], "lengths": [len(t) for _, t in held], "data": pack(data)}
+        row = {"chunk": (task << 32) + n, "docs": [_NONE if d is None else d for d, _ in held],
+               "named": [d is not None for d, _ in held], "lengths": [len(t) for _, t in held], "data": pack(data)}
         return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-            ("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("data", pa.binary())]))
+            ("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("named", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), ("data", pa.binary())]))
 
     held, total = [], 0
     for batch in batches:
@@ -132,8 +136,7 @@ class _Chunk:
     def __init__(self, row, length: int, blocks: int, spare: int):
         self.number, self.length, self.blocks = int(row.chunk), length, blocks
         self.data = unpack(row.data, np.uint8)
-        self.docs = np.array([np.iinfo(np.int64).min if d is None else d for d in row.docs], np.int64)
-        self.named = list(row.docs)
+        self.docs, self.named = np.asarray(row.docs, np.int64), np.asarray(row.named, bool)
         self.lengths = np.asarray(row.lengths, np.int64)
         self.ends = np.cumsum(self.lengths)
         self.starts = self.ends - self.lengths
@@ -276,7 +279,17 @@ def _cut(rows: Iterator[pd.DataFrame], **sizes) -> Iterator[pa.RecordBatch]:
             for doc, start, end in zip(of.tolist(), (first - chunk.starts[of]).tolist(), (last - chunk.starts[of]).tolist()):
                 spans[doc].append({"start": start, "end": end})
             kept = [chunk.data[a:b][~inside[a:b]].tobytes() for a, b in zip(chunk.starts, chunk.ends)]
-            yield pd.DataFrame({"doc_id": pd.array(chunk.named, "Int64"), "n_bytes": chunk.lengths, "spans": spans, "kept": kept})
+            yield pd.DataFrame({"doc_id": pd.arrays.IntegerArray(chunk.docs, ~chunk.named), "n_bytes": chunk.lengths, "spans": spans, "kept": kept})
+
+
+def _drop_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the files of shuffles that no frame needs any more.
+
+    It does so once the driver has collected those frames as garbage, which may
+    be long after the next, larger sort needs the disk.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES, block_keys: int = BLOCK_KEYS) -> DataFrame:
@@ -296,9 +309,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    chunks = docs.mapInArrow(partial(_chunks, size=chunk_bytes), _CHUNK)
-    parts = max(total // chunk_bytes + 1, shuffle_partitions(docs.sparkSession))
-    chunks = stage(chunks.repartition(parts, "chunk"))  # stays where the replies go
+    chunks = stage(docs.mapInArrow(partial(_chunks, size=chunk_bytes), _CHUNK))
     sizes = {
         "length": length,
         "blocks": total // (4 * block_keys) + 1,  # about a quarter of all places get a key
@@ -307,7 +318,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK
 
     def answered(asking: DataFrame, ask: str) -> DataFrame:
         asked = asking.mapInPandas(partial(_asked, ask=ask, **sizes), _REQUEST)
-        return stage(asked.groupBy("kind", "block").applyInPandas(_sorted_block, _REPLY))
+        told = stage(asked.groupBy("kind", "block").applyInPandas(_sorted_block, _REPLY))
+        del asking, asked
+        _drop_shuffles(docs.sparkSession)
+        return told
 
     def informed(replies: DataFrame) -> DataFrame:
         told = replies.groupBy("chunk").agg(F.collect_list(F.struct("kind", "block", "repeated")).alias("replies"))
