@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from zoneflow import schemas
 from zoneflow.operators import documents as docs_ops
 from zoneflow.operators import quality, relations
-from zoneflow.plans import areas, maps, publication, reports, transfer
+from zoneflow.plans import areas, edits, maps, publication, reports, transfer
 from zoneflow.plans import migrate as migration
 from zoneflow.plans.migrate import Migration, count_messages, migrate
-from zoneflow.session import new_run_folder
+from zoneflow.session import new_run_folder, stage
 from zoneflow.sources import tables as io
+from zoneflow.sources import transfer_xml
 from zoneflow.sources import wkb as wkb_codec
 from zoneflow.sources import xml as xml_codec
 
@@ -266,7 +267,9 @@ def incomplete_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decree_export(spark: SparkSession, root: str) -> DataFrame:
-    return reports.decree_export(_model(spark, root))
+    """Write the documents of every decree in order, and return them in that order."""
+    written = _write_and_read(spark, reports.decree_export(_model(spark, root)), f"{new_run_folder(spark, 'decrees')}/decree_export.parquet")
+    return written.orderBy(*docs_ops.export_order())
 
 
 def municipality_status(spark: SparkSession, root: str) -> DataFrame:
@@ -350,19 +353,45 @@ def xml_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xml_transfer_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the model as XML transfer records; one row per class with its record count."""
-    model = _model(spark, root)
+    """Write the model as transfer documents, a folder for each, and return them."""
     folder = new_run_folder(spark, "transfer")
-    xml_codec.export_model(model, folder)
-    back = xml_codec.import_model(spark, folder)
-    return _union(
-        [
-            back[name].agg(F.count(F.lit(1)).alias("records")).select(
-                F.lit(name).alias("table_name"), F.lit(xml_codec.CLASSES[name][0]).alias("transfer_class"), "records"
-            )
-            for name in schemas.MODEL_TABLES
-        ]
-    )
+    made = _write_and_read(spark, transfer_xml.documents(_model(spark, root)), f"{folder}/documents.parquet")
+    made.select("file_no", "content").write.partitionBy("file_no").option("compression", "none").text(f"{folder}/xml")
+    return made
+
+
+def xml_transfer_import(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered transfer documents into seven new model tables; per table the objects delivered and loaded."""
+    files = spark.read.schema("file_no bigint, content string").parquet(io.table_path(root, "transfer_file"))
+    objects = stage(transfer_xml.read_objects(files))
+    newest = stage(transfer_xml.latest(objects))
+    store = io.VersionedTables(spark, new_run_folder(spark, "transfer-in"))
+    version = store.publish({name: transfer_xml.to_table(newest, name) for name in schemas.MODEL_TABLES})
+    loaded = _union([store.read(n, version).select(F.lit(n).alias("table_name")) for n in schemas.MODEL_TABLES])
+    delivered = objects.groupBy(F.col("object_table").alias("table_name")).agg(F.count(F.lit(1)).alias("objects"))
+    return delivered.join(loaded.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")), "table_name")
+
+
+# --- edits over a migration --------------------------------------------------
+
+
+def refresh_differences(spark: SparkSession, root: str) -> DataFrame:
+    return edits.refresh_differences(_legacy(spark, root), _model(spark, root))
+
+
+def restore_document_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Migrate the documents and write them with the titles and addresses that editors had entered."""
+    m = _migration(spark, root)
+    restored = edits.restore_document_texts(m.zones.documents.unionByName(m.areals.documents), _model(spark, root))
+    folder = new_run_folder(spark, "restored")
+    written = _write_and_read(spark, restored, f"{folder}/restored_texts.parquet")
+    m.release()
+    io.conform(written, schemas.LEGAL_DOCUMENT).write.parquet(io.table_path(folder, "legal_document"))
+    return written.select("family", "rrb_id", "rrbnr", "kind", "titel", "offiziellertitel", "textimweb", "outcome")
+
+
+def municipality_document_register(spark: SparkSession, root: str) -> DataFrame:
+    return reports.municipality_document_register(_model(spark, root), _table(spark, root, "municipality"))
 
 
 # --- protected ground --------------------------------------------------------

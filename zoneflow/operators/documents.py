@@ -10,7 +10,7 @@ rather than collecting sets, so a hot feature never gathers into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions import text
@@ -108,6 +108,9 @@ def sibling_documents(zone_links: DataFrame, docs: DataFrame) -> DataFrame:
 
 EXPORT_COLUMNS = ["rrb_nr", "titel", "textimweb", "offiziellertitel", "publiziertab", "offiziellenr", "art", "rechtsstatus"]
 
+def export_order() -> list[Column]:
+    return [F.col("rrb_nr").asc_nulls_last(), F.col("titel").asc_nulls_last()]
+
 
 def decree_export(zone_links: DataFrame, docs: DataFrame) -> DataFrame:
     """Per decree label, every document of its zones, ordered by label and type."""
@@ -116,7 +119,7 @@ def decree_export(zone_links: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         pairs.join(d, "document")
         .select(*EXPORT_COLUMNS)
-        .orderBy(F.col("rrb_nr").asc_nulls_last(), F.col("titel").asc_nulls_last())
+        .orderBy(*export_order())
     )
 
 

@@ -122,3 +122,25 @@ def zone_documents(model: dict[str, DataFrame]) -> DataFrame:
         "family", "link_id", "feature", "document", "art", "titel", "offiziellertitel", "offiziellenr",
         "publiziertab", "textimweb",
     )
+
+
+REGISTER_COLUMNS = ["art", "titel", "offiziellertitel", "offiziellenr", "publiziertab", "rechtsstatus", "textimweb"]
+
+
+def municipality_document_register(model: dict[str, DataFrame], municipalities: DataFrame, **kw) -> DataFrame:
+    """Documents that govern each municipality: those linked to a zone or areal that meets it.
+
+    ``n_zones`` and ``n_areals`` count the features that connect the two.
+    """
+    features = feature_geometries(model).select("typ", F.col("t_id").alias("feature"), "geometrie")
+    met = municipality_pairs(features, municipalities, ["typ", "feature"], **kw).select("typ", "feature", "municipality")
+    links = docs_ops.feature_links(model["zone_document_link"], model["areal_document_link"])
+    links = links.where("feature is not null and document is not null").select(F.col("family").alias("typ"), "feature", "document").distinct()
+    counted = met.join(links, ["typ", "feature"]).groupBy("municipality", "document").agg(
+        F.count_if(F.col("typ") == "zone").alias("n_zones"), F.count_if(F.col("typ") == "areal").alias("n_areals")
+    )
+    docs = model["legal_document"].select(F.col("t_id").alias("document"), *REGISTER_COLUMNS)
+    named = municipalities.select(F.col("t_id").alias("municipality"), "gemeindename", "bfs_gemeindenummer")
+    return counted.join(docs, "document").join(named, "municipality").select(
+        "municipality", "document", "gemeindename", "bfs_gemeindenummer", *REGISTER_COLUMNS, "n_zones", "n_areals"
+    )
