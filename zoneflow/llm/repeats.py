@@ -22,6 +22,7 @@ in the second sort.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 from functools import partial
 
@@ -286,10 +287,13 @@ def _drop_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the files of shuffles that no frame needs any more.
 
     It does so once the driver has collected those frames as garbage, which may
-    be long after the next, larger sort needs the disk.
+    be long after the next, larger sort needs the disk.  The first round frees
+    the plans, the second the shuffles that only they held.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES, block_keys: int = BLOCK_KEYS) -> DataFrame:
@@ -318,10 +322,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK
 
     def answered(asking: DataFrame, ask: str) -> DataFrame:
         asked = asking.mapInPandas(partial(_asked, ask=ask, **sizes), _REQUEST)
-        told = stage(asked.groupBy("kind", "block").applyInPandas(_sorted_block, _REPLY))
-        del asking, asked
-        _drop_shuffles(docs.sparkSession)
-        return told
+        return stage(asked.groupBy("kind", "block").applyInPandas(_sorted_block, _REPLY))
 
     def informed(replies: DataFrame) -> DataFrame:
         told = replies.groupBy("chunk").agg(F.collect_list(F.struct("kind", "block", "repeated")).alias("replies"))
@@ -329,5 +330,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK
         return chunks.join(told.hint("merge"), "chunk", "left").withColumn("replies", F.coalesce("replies", without))
 
     first = answered(chunks, "ask_first")
+    _drop_shuffles(docs.sparkSession)
     then = answered(informed(first), "ask_suffixes")
+    _drop_shuffles(docs.sparkSession)
     return informed(first.unionByName(then)).mapInPandas(partial(_cut, **sizes), RESULT)
