@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions import text
@@ -40,12 +40,16 @@ def migrated_features(legacy: Mapping[str, DataFrame]) -> DataFrame:
     return parts.select("feature_table", F.when(F.col("source").isNull(), own).otherwise(sourced).alias("bemerkungen"), *_COMPARED[1:])
 
 
+def lineage(table: str) -> Column:
+    """The legacy row and part that the remark of a row of ``table`` names, or NULL."""
+    return F.nullif(F.regexp_extract("bemerkungen", FEATURES[table], 0), F.lit(""))
+
+
 def with_lineage(features: DataFrame) -> DataFrame:
     """Adds ``lineage``, the legacy row and part that the remark names, or NULL."""
     found = F.lit(None).cast("string")
-    for table, pattern in FEATURES.items():
-        own = F.nullif(F.regexp_extract("bemerkungen", pattern, 0), F.lit(""))
-        found = F.when(F.col("feature_table") == table, own).otherwise(found)
+    for table in FEATURES:
+        found = F.when(F.col("feature_table") == table, lineage(table)).otherwise(found)
     return features.withColumn("lineage", found)
 
 

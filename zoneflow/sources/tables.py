@@ -119,14 +119,20 @@ class VersionedTables:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}")
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def current(self, name: str | None = None) -> str | None:
-        """The newest committed version, of one table if named, or None if there is none."""
+    def _commits(self) -> DataFrame | None:
+        """All commit records, or None before the first."""
         try:
-            commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/{self.COMMITS}")
+            return self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/{self.COMMITS}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+
+    def current(self, name: str | None = None) -> str | None:
+        """The newest committed version, of one table if named, or None if there is none."""
+        commits = self._commits()
+        if commits is None:
+            return None
         if name:
             commits = commits.where(F.array_contains("tables", name))
         latest = commits.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
@@ -137,3 +143,15 @@ class VersionedTables:
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         return self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(version, name))
+
+    def snapshot(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The named tables as one commit left them; a commit made meanwhile shows in all of them or in none.
+
+        Tables that were never published are left out.
+        """
+        commits = self._commits()
+        if commits is None:
+            return {}
+        named = commits.select("version", "committed_at", F.explode("tables").alias("name")).where(F.col("name").isin(*names))
+        newest = named.groupBy("name").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version"))
+        return {r["name"]: self.read(r["name"], r["version"]) for r in newest.collect()}
