@@ -163,6 +163,17 @@ def close_links(marks: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
     return parted.mapInArrow(lambda batches: _close_links(batches, max_bits), "a bigint, b bigint")
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, mark)`` of every row, and ``(mark, first, group)``: each fingerprint with its smallest id and its group."""
+    marked = stage(with_fingerprint(docs.select("doc_id", "text"), "mark", shingle_words).select("doc_id", "mark"))
+    marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first"))
+    groups = smallest_reachable(close_links(marks.select("mark"), max_bits))
+    grouped = marks.join(groups, marks["mark"] == groups["node"], "left").select(
+        "mark", "first", F.coalesce("component", "mark").alias("group")
+    )
+    return marked, stage(grouped)
+
+
 def near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -175,13 +186,7 @@ def near_copies(
     any row but names no group; a group without any ``doc_id`` has NULL.
     Columns besides ``doc_id`` and ``text`` are not read.
     """
-    marked = stage(with_fingerprint(docs.select("doc_id", "text"), "mark", shingle_words).select("doc_id", "mark"))
-    marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first"))
-    groups = smallest_reachable(close_links(marks.select("mark"), max_bits))
-    grouped = marks.join(groups, marks["mark"] == groups["node"], "left").select(
-        "mark", "first", F.coalesce("component", "mark").alias("group")
-    )
-    named = stage(grouped)
+    marked, named = _groups(docs, shingle_words, max_bits)
     names = named.groupBy("group").agg(F.min("first").alias("component_id"))
     named = named.join(names, "group").select("mark", "component_id")
     return marked.join(named, "mark").select(
@@ -192,8 +197,15 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` count as copies and go; so do rows
-    without ``doc_id``, which can't be told apart.
+    A row without ``doc_id`` stays only if its whole group has none.  Rows of
+    different groups all stay, also when they share a ``doc_id``.
     """
-    kept = near_copies(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    _, named = _groups(docs, shingle_words, max_bits)
+    keys = [F.col("first").isNull().alias("unnamed"), F.coalesce("first", F.lit(0)).alias("id"), "mark"]
+    kept = named.groupBy("group").agg(F.min(F.struct(*keys)).alias("kept")).select("kept.*")
+    whole = docs.select(F.struct("*").alias("whole"), "doc_id", "text")
+    rows = with_fingerprint(whole, "mark", shingle_words).select(
+        "whole", F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "mark"
+    )
+    on = ["unnamed", "id", "mark"]
+    return rows.join(kept, on, "left_semi").dropDuplicates(on).select("whole.*")
