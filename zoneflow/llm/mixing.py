@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.words import hash_words, words_of
+from zoneflow.llm.words import hash_words, in_slices, words_of
 from zoneflow.session import stage
 
 FEATURES = 1 << 18
 #: Log-likelihood ratio from which a word counts as a sign of some domain.
 SIGNIFICANT = 30.0
-#: Texts whose words a task holds in memory together.
-TEXTS_AT_ONCE = 500
 #: Telling words that the classifier weighs, at most.
 MAX_TELLING = 4096
 #: Labelled documents that the classifier learns from, about.
@@ -44,8 +42,7 @@ SEED = 29
 def _presence(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which hashed words and punctuation each text holds at least once, and its number of words."""
     texts_seen, features_seen, lengths = [], [], []
-    for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
-        some = texts.slice(start, TEXTS_AT_ONCE)
+    for start, some in in_slices(texts):
         text, code, distinct = words_of(some)
         core, tail = (h[code] if len(code) else np.empty(0, np.uint64) for h in hash_words(distinct))
         again = np.concatenate([[False], (code[1:] == code[:-1]) & (text[1:] == text[:-1])])[: len(code)]

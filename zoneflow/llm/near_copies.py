@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -82,9 +81,9 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def with_fingerprint(docs: DataFrame, column: str = "fingerprint", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with the SimHash of ``text`` as a long in ``column``."""
 
-    @F.pandas_udf("bigint")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("bigint")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return docs.withColumn(column, simhash("text"))
 

@@ -50,7 +50,8 @@ def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, p
     """The texts in runs of about ``size`` bytes, or one longer text, each with the place where it starts.
 
     Words take many times the memory of their text, so a large batch has to be
-    worked through in parts.  No texts give one empty run.
+    worked through in parts.  No texts give one empty run.  At the end unused
+    memory goes back to the system, as Spark's workers outlive a batch.
     """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
@@ -59,3 +60,4 @@ def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, p
         stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
