@@ -295,3 +295,40 @@ def test_words_that_three_words_predict(spark):
     docs = make(spark, [" ".join(rng.choices(pieces, k=60)) for _ in range(60)])
     rows = suffix_tree.score(docs.withColumn("held_out", F.col("doc_id") < 5)).where("held_out").collect()
     assert all(r.score > -60 * math.log10(3) - 6 for r in rows)
+
+
+def _plain_scores(texts, held_out):
+    """Scores under a tree that tests every context of every length, one after the other."""
+    tokens = [[""] + (t or "").split() + [""] for t in texts]
+    learnt = [t for i, t in enumerate(tokens) if i not in held_out]
+    words = Counter(w for t in learnt for w in t[1:])
+    n = sum(words.values())
+    chance = {(i, at): (words[w] + 1) / (n + len(words) + 1) for i, t in enumerate(tokens) for at, w in enumerate(t) if at}
+    for length in range(1, max(map(len, tokens))):
+        after = {}
+        for i, t in enumerate(tokens):
+            for at in range(length, len(t)):
+                after.setdefault(tuple(t[at - length : at]), []).append((i, at))
+        for places in after.values():
+            follow = Counter(tokens[i][at] for i, at in places if i not in held_out)
+            total = sum(follow.values())
+            if total < suffix_tree.STATE_COUNT:
+                continue
+            shorter = {tokens[i][at]: chance[i, at] for i, at in places}
+            gain = lambda b: sum(c * math.log((1 - b) * (c - 1) / (total - 1) / shorter[w] + b) for w, c in follow.items())
+            back = max(suffix_tree.BACKOFF.tolist(), key=gain)
+            if gain(back) >= suffix_tree.DIVERGENCE * total:
+                chance.update({(i, at): (1 - back) * follow[tokens[i][at]] / total + back * shorter[tokens[i][at]] for i, at in places})
+    return [sum(math.log10(chance[i, at]) for at in range(1, len(t))) for i, t in enumerate(tokens)]
+
+
+def test_contexts_of_any_length_against_a_plain_tree(spark):
+    """Two openings decide the last word, over more words than any step tests at once and past lengths without a state."""
+    rng = random.Random(6)
+    between = " ".join(f"w{n}" for n in range(45))
+    made = [f"{a} {between} {b}" for a, b in (("amber", "river"), ("copper", "stone"))] * 15
+    made += [" ".join(rng.choices(WORDS[:3], k=rng.randint(0, 60))) for _ in range(60)] + [None, "same " * 50, "same " * 50]
+    docs = make(spark, made).repartition(5, "doc_id").withColumn("held_out", F.col("doc_id") < 2)
+    rows = {r.doc_id: r for r in suffix_tree.score(docs).collect()}
+    expected = _plain_scores(made, {0, 1})
+    assert all(math.isclose(rows[i].score, s, abs_tol=1e-3) for i, s in enumerate(expected))

@@ -3,8 +3,9 @@
 The next word depends on the longest run of preceding words that the tree
 holds as a state, so contexts vary in length.  A context becomes a state when
 it is frequent enough and its next-word distribution diverges from that of
-the next shorter state.  Contexts grow word by word until none of a length
-becomes a state.  A state's distribution is its relative frequencies,
+the next shorter state.  Contexts grow word by word, without a longest length,
+until they are rare or no longer one can become a state.  A state's distribution
+is its relative frequencies,
 mixed with the shorter state's distribution by the weight that predicts the
 training text best when each occurrence is left out in turn; the root holds
 word frequencies with one added count.
@@ -16,6 +17,11 @@ the totals go back to the chunks that asked.  Frequent n-grams are added up
 within a chunk first, so no hash is a hot spot.  The states are chosen in the
 same way: what a context's n-grams gain meets by context hash, and each chunk
 learns which of its own contexts are states.
+
+Few tokens follow a longer context that is frequent, and most of those stand in
+repeated passages, where contexts stay frequent over hundreds of words.  So
+longer contexts meet many lengths at a time: each chunk sends its distinct runs
+of words before such tokens, and all runs that end alike are grown together.
 """
 
 from __future__ import annotations
@@ -42,6 +48,11 @@ STATE_COUNT = 8
 DIVERGENCE = 0.01
 #: Weights that a state may give to the next shorter one.
 BACKOFF = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95])
+#: Longest contexts that are counted one length at a time.
+SHORT = 2
+#: Words by which longer contexts grow first, and words that the later runs may hold for every task that adds up counts.
+FIRST_RUN = 6
+RUN_WORDS = 16_000_000
 #: Text of one chunk.  Larger chunks hold fewer distinct n-grams in all, but take more memory.
 CHUNK_BYTES = 8 << 20
 #: Tokens of the corpus per task that adds up counts.
@@ -51,6 +62,10 @@ _END = np.uint64(0x9AE16A3B2F90404F)
 _CHUNK = "chunk bigint, tokens bigint, docs array<bigint>, training array<boolean>, lengths array<bigint>, codes binary, words binary"
 _REQUEST = "chunk bigint, states boolean, bucket bigint, keys binary, counts binary, gains binary"
 _REPLY = "chunk bigint, states boolean, level int, bucket bigint, totals binary, distinct bigint, tokens bigint"
+_HELD = "chunk bigint, known binary, base binary, score binary, places binary, chances binary, open bigint"
+_HELD_COLUMNS = ["chunk", "known", "base", "score", "places", "chances", "open"]
+_RUNS = "chunk bigint, bucket bigint, contexts binary, before binary, words binary, counts binary, chances binary"
+_GROWN = "chunk bigint, bucket bigint, chances binary, open binary"
 
 
 class Root(NamedTuple):
@@ -77,6 +92,32 @@ def _extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash stands first, and for every hash the place of its like among them.
+
+    Sorting the hashes with their places in the low bits is faster than
+    sorting places by hash.  Where two hashes differ in those bits alone, it
+    has to be the slower way.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    high, order = order & ~low, (order & low).astype(np.int64)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    if (new[1:] & (high[1:] == high[:-1])).any():
+        return np.unique(keys, return_index=True, return_inverse=True)[1:]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in the order of their buckets, and the bucket of each key."""
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), bucket
+
+
 def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches that hold about ``CHUNK_BYTES`` of text each, or one longer text."""
     held, size = [], 0
@@ -152,19 +193,17 @@ class _Reading:
         used = np.bincount(before[self.asked], minlength=len(self.keys)) > 0
         self.contexts, self.context = self.keys[used], (np.cumsum(used) - 1)[before[self.asked]]
         self.gram = _extend(context, self.words[self.codes])
-        self.keys, self.which = np.unique(self.gram[self.asked], return_inverse=True)
+        grams = self.gram[self.asked]
+        one, self.which = _distinct(grams)
+        self.keys = grams[one]
         self._take()
 
-    def _order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = (keys % np.uint64(self.buckets)).astype(np.int64)
-        return np.lexsort((keys, bucket)), bucket
-
     def _told(self, states: bool, keys: np.ndarray, kind: type) -> np.ndarray:
         """The replies of this level in the order of ``keys``, 0 where there are none."""
         own = sorted((r["bucket"], r["totals"]) for r in self.row.replies if r["level"] == self.level and r["states"] == states)
         told = np.zeros(len(keys), kind)
         if own:
-            told[self._order(keys)[0]] = np.concatenate([unpack(t, kind) for _, t in own])
+            told[_by_bucket(keys, self.buckets)[0]] = np.concatenate([unpack(t, kind) for _, t in own])
         return told
 
     def _take(self) -> None:
@@ -175,7 +214,7 @@ class _Reading:
 
     def _parts(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Every bucket with the places of its keys."""
-        order, bucket = self._order(keys)
+        order, bucket = _by_bucket(keys, self.buckets)
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
                 yield int(bucket[part[0]]), part
@@ -227,8 +266,9 @@ def _ask(rows: Iterator[pd.DataFrame], root: Root | None, buckets: int, level: i
             else:
                 reading, chance = _read(row, root, buckets, level - 1)
                 asked = list(reading.ask_states(chance)) if level > 1 else []
-                reading.deepen()
-                asked += reading.ask_counts()
+                if level <= SHORT:
+                    reading.deepen()
+                    asked += reading.ask_counts()
             yield pd.DataFrame(asked, columns=["chunk", "states", "bucket", "keys", "counts", "gains"])
 
 
@@ -263,22 +303,157 @@ def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
     return out[["chunk", "states", "level", "bucket", "totals", "distinct", "tokens"]]
 
 
-def _scores(rows: Iterator[pd.DataFrame], root: Root, buckets: int, depth: int) -> Iterator[pd.DataFrame]:
+def _hold(rows: Iterator[pd.DataFrame], root: Root, buckets: int) -> Iterator[pd.DataFrame]:
+    """Every chunk's sums per text under the short contexts, and its tokens that follow a longer frequent one."""
     for frame in rows:
         for row in frame.itertuples():
-            at, chance = _read(row, root, buckets, depth)
+            at, chance = _read(row, root, buckets, SHORT)
             own = _Reading(row, buckets)
             starts = np.cumsum(at.lengths) - at.lengths
             base = np.log10((own.count + 1) / (root.tokens + root.words + 1))
+            seen = np.concatenate([[0], at.count[:-1]])
+            places = np.flatnonzero((at.place >= SHORT) & (seen >= STATE_COUNT))
+            held = [
+                np.add.reduceat((own.count > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
+                np.add.reduceat(np.log10(chance), starts), places, chance[places],
+            ]
+            yield pd.DataFrame([(row.chunk, *map(pack, held), len(places))], columns=_HELD_COLUMNS)
+
+
+class _Runs:
+    """The distinct runs of ``step`` words before a chunk's open tokens, further back than ``length`` words."""
+
+    def __init__(self, row, length: int, step: int, buckets: int):
+        self.row, self.length, self.step = row, length, step
+        self.lengths = np.asarray(row.lengths)
+        # The end of the text before stands for the start of a text.
+        self.tokens = np.append(_END, unpack(row.words, np.uint64)[unpack(row.codes, np.uint32)])
+        self.places, self.chances = unpack(row.places, np.int64), unpack(row.chances, np.float64)
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.text = np.searchsorted(starts, self.places, side="right") - 1
+        self.room = self.places - starts[self.text] + 1
+        self.word = self.tokens[self.places + 1]
+        first, whole = self._hashes(length + 1, length + step)
+        self.one, self.which = _distinct(_extend(whole, self.word))
+        self.first = first[self.one]
+        self.order, self.bucket = _by_bucket(self.first, buckets)
+
+    def _hashes(self, *lengths: int) -> Iterator[np.ndarray]:
+        """For each length a hash of so many words before every open token, or of all that its text has.
+
+        Sums of words times powers of an odd number give the hash of any run as a difference.
+        """
+        factor = np.uint64(0x9E3779B97F4A7C15)
+        powers = np.cumprod(np.full(len(self.tokens), factor))
+        inverse = np.cumprod(np.full(len(self.tokens), np.uint64(pow(int(factor), -1, 1 << 64))))
+        sums = np.append(np.uint64(0), np.cumsum(self.tokens * powers))
+        for length in lengths:
+            start = self.places + 1 - np.minimum(self.room, length)
+            yield _extend((sums[self.places + 1] - sums[start]) * inverse[start], _END)
+
+    def ask(self) -> Iterator[tuple]:
+        training = np.asarray(self.row.training, bool)[self.text]
+        counts = np.bincount(self.which[training], minlength=len(self.one)).astype(np.uint32)
+        for part in np.split(self.order, np.flatnonzero(np.diff(self.bucket[self.order])) + 1):
+            one = self.one[part]
+            before = np.empty((self.step - 1, len(part)), np.uint32)
+            for i in range(self.step - 1):
+                back = self.length + 2 + i
+                word = self.tokens[np.maximum(self.places[one] + 1 - back, 0)] >> np.uint64(32) | np.uint64(1)
+                before[i] = np.where(self.room[one] >= back, word, 0)  # 0 where the text has no word
+            told = self.first[part], before.ravel(), self.word[one], counts[part], self.chances[one]
+            yield (int(self.row.chunk), int(self.bucket[part[0]]), *map(pack, told))
+
+    def told(self) -> tuple:
+        """The chunk's row after the replies: better scores, and the tokens whose contexts can still grow."""
+        chance, left = np.empty(len(self.one)), np.empty(len(self.one), bool)
+        replies = sorted(self.row.replies, key=lambda r: r["bucket"])
+        chance[self.order] = np.concatenate([unpack(r["chances"], np.float64) for r in replies])
+        left[self.order] = np.concatenate([unpack(r["open"], bool) for r in replies])
+        chance = chance[self.which]
+        gain = np.bincount(self.text, np.log10(chance) - np.log10(self.chances), len(self.lengths))
+        left = left[self.which] & (self.room > self.length + self.step)
+        held = unpack(self.row.score, np.float64) + gain, self.places[left], chance[left]
+        return (self.row.chunk, self.row.known, self.row.base, *map(pack, held), int(left.sum()))
+
+
+def _ask_runs(rows: Iterator[pd.DataFrame], length: int, step: int, buckets: int) -> Iterator[pd.DataFrame]:
+    for frame in rows:
+        for row in frame.itertuples():
+            if row.open:
+                asked = _Runs(row, length, step, buckets).ask()
+                yield pd.DataFrame(asked, columns=["chunk", "bucket", "contexts", "before", "words", "counts", "chances"])
+
+
+def _take_runs(rows: Iterator[pd.DataFrame], length: int, step: int, buckets: int) -> Iterator[pd.DataFrame]:
+    for frame in rows:
+        for row in frame.itertuples():
+            if row.replies is None:
+                yield pd.DataFrame([[getattr(row, c) for c in _HELD_COLUMNS]], columns=_HELD_COLUMNS)
+            else:
+                yield pd.DataFrame([_Runs(row, length, step, buckets).told()], columns=_HELD_COLUMNS)
+
+
+def grow(context: np.ndarray, before: np.ndarray, word: np.ndarray, counts: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability after its context has grown by the rows of ``before``, and whether it can grow further.
+
+    ``context`` is the hash of the first context to test.  A longer context
+    gains only from words that follow at least twice, and from each at most
+    what its probability lacks of one.  Where that is below ``DIVERGENCE`` for
+    all of them, no longer context can be a state.
+    """
+    chance, own = chance.copy(), np.arange(len(context))
+    for i in range(len(before) + 1):
+        if i:
+            further = before[i - 1][own]
+            own, context = own[further > 0], _extend(context[further > 0], further[further > 0].astype(np.uint64))
+        _, of = _distinct(context)
+        frequent = np.bincount(of, counts[own])[of] >= STATE_COUNT if len(own) else np.zeros(0, bool)
+        own, context, of = own[frequent], context[frequent], of[frequent]
+        if not len(own):
+            break
+        one, gram = _distinct(_extend(context, word[own]))
+        total = np.maximum(np.bincount(of, counts[own]), 1)
+        n, of_gram, before_it = np.bincount(gram, counts[own]), of[one], chance[own[one]]
+        learnt = n > 0
+        ratio = (n[learnt] - 1) / (total[of_gram[learnt]] - 1) / before_it[learnt]
+        gains = np.stack([np.bincount(of_gram[learnt], n[learnt] * np.log((1 - b) * ratio + b), len(total)) for b in BACKOFF])
+        back = BACKOFF[gains.argmax(axis=0)][of_gram]
+        state = (gains.max(axis=0) >= DIVERGENCE * total)[of_gram]
+        now = np.where(state, (1 - back) * n / total[of_gram] + back * before_it, before_it)
+        chance[own] = now[gram]
+        can_gain = np.bincount(of_gram, (n > 1) & (now < np.exp(-DIVERGENCE)), len(total)) > 0
+        own, context = own[can_gain[of]], context[can_gain[of]]
+    left = np.zeros(len(chance), bool)
+    left[own] = True
+    return chance, left
+
+
+def _grow_runs(frame: pd.DataFrame, step: int) -> pd.DataFrame:
+    """The runs of one bucket, which holds all runs that end alike, for every chunk that asked."""
+    context, word, counts, chance = (
+        np.concatenate([unpack(v, kind) for v in frame[c]])
+        for c, kind in (("contexts", np.uint64), ("words", np.uint64), ("counts", np.uint32), ("chances", np.float64))
+    )
+    before = np.concatenate([unpack(b, np.uint32).reshape(step - 1, -1) for b in frame["before"]], axis=1)
+    chance, left = grow(context, before, word, counts, chance)
+    cuts = np.cumsum([len(unpack(n, np.uint32)) for n in frame["counts"]])[:-1]
+    told = {"chances": [pack(c) for c in np.split(chance, cuts)], "open": [pack(o) for o in np.split(left, cuts)]}
+    return frame[["chunk", "bucket"]].assign(**told)
+
+
+def _scores(rows: Iterator[pd.DataFrame], root: Root) -> Iterator[pd.DataFrame]:
+    for frame in rows:
+        for row in frame.itertuples():
             yield pd.DataFrame(
                 {
                     "doc_id": pd.array(list(row.docs), dtype="Int64"),
                     "held_out": ~np.asarray(row.training, bool),
-                    "n_tokens": at.lengths,
-                    "n_known": np.add.reduceat((own.count > 0).astype(np.int64), starts),
+                    "n_tokens": np.asarray(row.lengths),
+                    "n_known": unpack(row.known, np.int64),
                     "train_tokens": root.tokens,
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(np.log10(chance), starts),
+                    "base_score": unpack(row.base, np.float64),
+                    "score": unpack(row.score, np.float64),
                 }
             )
 
@@ -317,17 +492,32 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     replies = [answered(chunks, None, 0)]
     words, learnt = replies[0].agg(F.sum("distinct"), F.sum("tokens")).first()
     root = Root(int(learnt or 0), int(words or 0))
-    depth, found = -1, 1
-    while found:  # the states of a level are known once the next longer n-grams are counted
-        depth += 1
-        replies.append(answered(informed(replies), root, depth + 1))
-        found = depth == 0 or replies[-1].where("states").agg(F.sum("distinct")).first()[0]
-    scores = partial(_scores, root=root, buckets=buckets, depth=depth)
+    for level in range(1, SHORT + 2):  # the states of a level are known once its n-grams are counted
+        replies.append(answered(informed(replies), root, level))
+    held = stage(informed(replies).mapInPandas(partial(_hold, root=root, buckets=buckets), _HELD))
+    length, step = SHORT, FIRST_RUN
+    while left := held.agg(F.sum("open")).first()[0]:
+        held = _longer(chunks, held, length, step, buckets)
+        length += step
+        step = min(4 * length, buckets * RUN_WORDS // left + 1)
     scored = stage(
-        informed(replies).mapInPandas(
-            scores,
+        chunks.join(held.hint("merge"), "chunk").mapInPandas(
+            partial(_scores, root=root),
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         )
     )
     chunks.unpersist()
     return scored
+
+
+def _longer(chunks: DataFrame, held: DataFrame, length: int, step: int, buckets: int) -> DataFrame:
+    """The chunks' sums and open tokens after contexts have grown by ``step`` words."""
+
+    def grow_runs(frame: pd.DataFrame) -> pd.DataFrame:
+        return _grow_runs(frame, step)
+
+    sizes = {"length": length, "step": step, "buckets": buckets}
+    both = chunks.join(held.hint("merge"), "chunk")
+    grown = stage(both.mapInPandas(partial(_ask_runs, **sizes), _RUNS).groupBy("bucket").applyInPandas(grow_runs, _GROWN))
+    told = grown.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "chances", "open")).alias("replies"))
+    return stage(both.join(told.hint("merge"), "chunk", "left").mapInPandas(partial(_take_runs, **sizes), _HELD))
