@@ -122,7 +122,8 @@ def _documented(
     decrees = stage(alone.select("rrb_id").distinct())
     status = F.when(F.col("donor").isNull(), F.col("astatus")).otherwise(F.col("donor.astatus"))
     rows = {
-        "features": join_small(added, dressed.select("t_id", "donor"), "t_id").withColumn("astatus", status),
+        # Polygons move once: ``added`` was chosen from these rows by a join of its own.
+        "features": join_small(family.features, dressed.select("t_id", "donor"), "t_id").withColumn("astatus", status),
         "links": stage(numbered.df.select(columns).unionByName(own.select(columns))),
         "status": join_small(family.status, decrees, "rrb_id", "left_semi"),
         "documents": join_small(family.documents, decrees, "rrb_id", "left_semi"),
