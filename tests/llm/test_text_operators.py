@@ -6,9 +6,12 @@ All texts, addresses and numbers below are made up for the tests.
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations, product
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -289,6 +292,26 @@ def test_contexts_count_alike_in_a_large_corpus(spark):
     assert row.train_tokens > 1_500_000 and row.score > row.base_score + 8
 
 
+def test_scoring_leaves_no_shuffles_of_its_steps(spark):
+    """Only the kept chunks and the last count may have some; those of all steps would pile up to many times the input."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffles = lambda: {f.name.split("_")[1] for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+    before = shuffles()
+    assert suffix_tree.score(make(spark, ["one two"] * 20).withColumn("held_out", F.lit(False))).count() == 20
+    until = time.monotonic() + 20  # files are removed in the background
+    while len(shuffles() - before) > 2 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= 2
+
+
+def test_hashes_take_less_room_in_order():
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 100_000, np.uint64)
+    assert (suffix_tree.unpack_hashes(suffix_tree.pack_hashes(hashes)) == hashes).all()
+    order, bucket = suffix_tree._by_bucket(hashes, 7)
+    assert (np.diff(bucket[order].astype(int)) >= 0).all() and set(bucket) == set(range(7))
+    assert len(suffix_tree.pack_hashes(hashes[order])) < 0.85 * hashes.nbytes
+
+
 def test_words_that_three_words_predict(spark):
     rng = random.Random(3)
     pieces = ["amber on stone river", "copper on stone cloud", "violet by stone meadow"]

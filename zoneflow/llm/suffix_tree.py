@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.words import words_of
-from zoneflow.session import shuffle_partitions, stage
+from zoneflow.session import shuffle_partitions, shuffles_removed, stage
 
 #: Occurrences in training that a context needs, whatever the size of the corpus.
 STATE_COUNT = 8
@@ -75,14 +75,29 @@ class Root(NamedTuple):
 
 def pack(values: np.ndarray) -> bytes:
     """Compressed values; bytes of equal weight lie together, as the high ones are mostly alike."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    planes = np.empty(rows.shape[::-1], np.uint8)
+    for plane, column in zip(planes, rows.T):  # much faster than copying the transposed array at once
+        plane[:] = column
+    return planes.size.to_bytes(8, "little") + pa.compress(planes.ravel(), codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(width, -1).T.tobytes(), kind)
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    rows = np.empty(planes.shape[::-1], np.uint8)
+    for plane, column in zip(planes, rows.T):
+        column[:] = plane
+    return rows.view(kind).ravel()
+
+
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """Compressed hashes; in ascending order they take less room, as only the steps between them are kept."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -113,9 +128,9 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys in the order of their buckets, and the bucket of each key."""
-    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    return np.argsort(bucket, kind="stable"), bucket
+    """The places of the keys in ascending order, which is that of their buckets too, and the bucket of each key."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return np.argsort(keys, kind="stable"), bucket.astype(np.min_scalar_type(buckets))
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +237,7 @@ class _Reading:
     def ask_counts(self) -> Iterator[tuple]:
         own = np.bincount(self.which[self.training[self.asked]], minlength=len(self.keys)).astype(np.uint32)
         for bucket, part in self._parts(self.keys):
-            yield int(self.row.chunk), False, bucket, pack(self.keys[part]), pack(own[part]), None
+            yield int(self.row.chunk), False, bucket, pack_hashes(self.keys[part]), pack(own[part]), None
 
     def ask_states(self, chance: np.ndarray) -> Iterator[tuple]:
         """All contexts, with the gains over ``chance`` of the n-grams that this chunk speaks for.
@@ -240,7 +255,7 @@ class _Reading:
             gains[:, i] = np.bincount(context, n * np.log((1 - back) * ratio + back), len(self.contexts))
         for bucket, part in self._parts(self.contexts):
             told = gains[part[counts[part] > 0]]
-            yield int(self.row.chunk), True, bucket, pack(self.contexts[part]), pack(counts[part]), pack(told.ravel())
+            yield int(self.row.chunk), True, bucket, pack_hashes(self.contexts[part]), pack(counts[part]), pack(told.ravel())
 
 
 def _read(row, root: Root, buckets: int, level: int) -> tuple[_Reading, np.ndarray]:
@@ -280,7 +295,7 @@ def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
     """
     frame = frame.sort_values("chunk")
     states = bool(frame["states"].iloc[0])
-    keys = [unpack(k, np.uint64) for k in frame["keys"]]
+    keys = [unpack_hashes(k) for k in frame["keys"]]
     distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     counts = np.concatenate([unpack(n, np.uint64 if states else np.uint32) for n in frame["counts"]])
     totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)
@@ -361,8 +376,8 @@ class _Runs:
                 back = self.length + 2 + i
                 word = self.tokens[np.maximum(self.places[one] + 1 - back, 0)] >> np.uint64(32) | np.uint64(1)
                 before[i] = np.where(self.room[one] >= back, word, 0)  # 0 where the text has no word
-            told = self.first[part], before.ravel(), self.word[one], counts[part], self.chances[one]
-            yield (int(self.row.chunk), int(self.bucket[part[0]]), *map(pack, told))
+            told = before.ravel(), self.word[one], counts[part], self.chances[one]
+            yield (int(self.row.chunk), int(self.bucket[part[0]]), pack_hashes(self.first[part]), *map(pack, told))
 
     def told(self) -> tuple:
         """The chunk's row after the replies: better scores, and the tokens whose contexts can still grow."""
@@ -431,9 +446,10 @@ def grow(context: np.ndarray, before: np.ndarray, word: np.ndarray, counts: np.n
 
 def _grow_runs(frame: pd.DataFrame, step: int) -> pd.DataFrame:
     """The runs of one bucket, which holds all runs that end alike, for every chunk that asked."""
-    context, word, counts, chance = (
+    context = np.concatenate([unpack_hashes(c) for c in frame["contexts"]])
+    word, counts, chance = (
         np.concatenate([unpack(v, kind) for v in frame[c]])
-        for c, kind in (("contexts", np.uint64), ("words", np.uint64), ("counts", np.uint32), ("chances", np.float64))
+        for c, kind in (("words", np.uint64), ("counts", np.uint32), ("chances", np.float64))
     )
     before = np.concatenate([unpack(b, np.uint32).reshape(step - 1, -1) for b in frame["before"]], axis=1)
     chance, left = grow(context, before, word, counts, chance)
@@ -469,6 +485,11 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     are scored and learnt from as often as they occur.  Without any training
     text all tokens are unknown and have probability one.
     """
+    with shuffles_removed(docs.sparkSession):
+        return _score(docs, held_out)
+
+
+def _score(docs: DataFrame, held_out: str) -> DataFrame:
     training = ~F.coalesce(F.col(held_out), F.lit(False))
     cut = docs.select("doc_id", "text", training.alias("training")).mapInArrow(_chunks, _CHUNK)
     chunks = cut.repartition(shuffle_partitions(docs.sparkSession), "chunk")
