@@ -176,6 +176,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "words": pack(np.concatenate([[_END], np.array(hashes, np.uint64)])),
         }
         yield pa.RecordBatch.from_pylist([row])
+    pa.default_memory_pool().release_unused()  # Spark's workers outlive the task and would keep it
 
 
 class _Reading:
