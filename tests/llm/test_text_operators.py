@@ -7,9 +7,11 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -312,6 +314,24 @@ def test_hashes_take_less_room_in_order():
     assert len(suffix_tree.pack_hashes(hashes[order])) < 0.85 * hashes.nbytes
 
 
+def test_a_chunk_is_freed_before_the_next(monkeypatch):
+    rng = random.Random(1)
+    texts = [" ".join(str(rng.randrange(50_000)) for _ in range(30_000)) for _ in range(4)]
+    batches = [pa.record_batch([pa.array([i]), pa.array([t]), pa.array([True])], ["doc_id", "text", "training"]) for i, t in enumerate(texts)]
+    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(suffix_tree.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+
+    def most(some: list) -> int:
+        tracemalloc.start()
+        assert sum(1 for _ in suffix_tree._chunks(iter(some))) == len(some)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    most(batches[:1])
+    assert most(batches) < 1.1 * most(batches[:1])
+
+
 def test_words_that_three_words_predict(spark):
     rng = random.Random(3)
     pieces = ["amber on stone river", "copper on stone cloud", "violet by stone meadow"]

@@ -26,7 +26,7 @@ of words before such tokens, and all runs that end alike are grown together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -115,12 +115,17 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     has to be the slower way.
     """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
-    high, order = order & ~low, (order & low).astype(np.int64)
-    ordered = keys[order]
+    order = keys & ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    alike = order[1:] ^ order[:-1] <= low
+    order &= low
+    order = order.view(np.int64)
     new = np.ones(len(keys), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    if (new[1:] & (high[1:] == high[:-1])).any():
+    ordered = keys[order]
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    del ordered
+    if (new[1:] & alike).any():
         return np.unique(keys, return_index=True, return_inverse=True)[1:]
     which = np.empty(len(keys), np.int64)
     which[order] = np.cumsum(new) - 1
@@ -150,68 +155,81 @@ def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbered words, frequent ones first, each text closed by an end token (number 0)."""
     task = TaskContext.get().partitionId()
     for n, batch in enumerate(_regrouped(batches)):
-        if not batch.num_rows:
-            continue
-        text, code, distinct = words_of(batch.column(1))
-        lengths = np.bincount(text, minlength=batch.num_rows) + 1
-        frequency = np.bincount(code, minlength=len(distinct))
-        order = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)]
-        rank = np.empty(len(distinct), np.uint32)
-        rank[order] = np.arange(1, len(order) + 1)
-        codes = np.zeros(lengths.sum(), np.uint32)
-        is_word = np.ones(len(codes), bool)
-        is_word[np.cumsum(lengths) - 1] = False
-        codes[is_word] = rank[code]
-        hashes = [xxhash.xxh64_intdigest(distinct[i].encode("utf-8", "replace")) for i in order]
-        row = {
-            "chunk": (task << 24) + n,
-            "tokens": len(codes),
-            "docs": batch.column(0).to_pylist(),
-            "training": batch.column(2).to_pylist(),
-            "lengths": lengths.tolist(),
-            "codes": pack(codes),
-            "words": pack(np.concatenate([[_END], np.array(hashes, np.uint64)])),
-        }
-        yield pa.RecordBatch.from_pylist([row])
+        if batch.num_rows:
+            yield _chunk(batch, (task << 24) + n)
     pa.default_memory_pool().release_unused()  # Spark's workers outlive the task and would keep it
 
 
+def _chunk(batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    """Texts as numbered words, frequent ones first, each text closed by an end token (number 0)."""
+    text, code, distinct = words_of(batch.column(1))
+    lengths = np.bincount(text, minlength=batch.num_rows) + 1
+    frequency = np.bincount(code, minlength=len(distinct))
+    order = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)]
+    rank = np.empty(len(distinct), np.uint32)
+    rank[order] = np.arange(1, len(order) + 1)
+    codes = np.zeros(lengths.sum(), np.uint32)
+    is_word = np.ones(len(codes), bool)
+    is_word[np.cumsum(lengths) - 1] = False
+    codes[is_word] = rank[code]
+    hashes = [xxhash.xxh64_intdigest(distinct[i].encode("utf-8", "replace")) for i in order.tolist()]
+    row = {
+        "chunk": number,
+        "tokens": len(codes),
+        "docs": batch.column(0).to_pylist(),
+        "training": batch.column(2).to_pylist(),
+        "lengths": lengths.tolist(),
+        "codes": pack(codes),
+        "words": pack(np.concatenate([[_END], np.array(hashes, np.uint64)])),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _each(rows: Iterator[pd.DataFrame], work: Callable[..., pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What ``work`` makes of every row.  Its memory is free before the next row, and goes back at the end."""
+    for frame in rows:
+        for row in frame.itertuples():
+            yield work(row)
+    pa.default_memory_pool().release_unused()
+
+
 class _Reading:
-    """One chunk's tokens at one context length after the other."""
+    """One chunk's tokens at one context length after the other; only those after a frequent context are held."""
 
     def __init__(self, row, buckets: int):
         self.row, self.buckets = row, buckets
         self.lengths = np.asarray(row.lengths)
         self.words, self.codes = unpack(row.words, np.uint64), unpack(row.codes, np.uint32)
-        self.training = np.repeat(np.asarray(row.training, bool), self.lengths)
-        starts = np.cumsum(self.lengths) - self.lengths
-        self.place = np.arange(len(self.codes)) - np.repeat(starts, self.lengths)
-        self.level, self.asked, self.gram = 0, np.ones(len(self.codes), bool), self.words[self.codes]
+        self.first = np.zeros(len(self.codes) + 1, bool)  # of a text, or behind the last one
+        self.first[0] = self.first[np.cumsum(self.lengths)] = True
+        self.level, self.places = 0, np.arange(len(self.codes))
         self.keys, self.which = self.words, self.codes
         self._take()
 
+    def following(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that follow a frequent n-gram of this level within their text, and the place of that n-gram."""
+        frequent = self.totals >= STATE_COUNT
+        if self.level == 0:  # the end of the text before stands for the start of a text
+            context = np.append(np.uint32(0), self.codes[:-1])
+            places = np.flatnonzero(frequent[context])
+            return places, context[places]
+        known = frequent[self.which]
+        known[known] = ~self.first[self.places[known] + 1]
+        return self.places[known] + 1, self.which[known]
+
     def deepen(self) -> None:
         """Go on to contexts that are one word longer."""
-        start = self.place == 0
-        before = np.zeros(len(self.codes), np.int64)
-        before[self.asked] = self.which
-        before = np.concatenate([[0], before[:-1]])
-        context = np.concatenate([[_END], self.gram[:-1]])
-        seen = np.concatenate([[0], self.count[:-1]])
-        if self.level == 0:  # the end of the text before stands for the start of a text
-            context[start], seen[start], before[start] = _END, self.totals[0], 0
+        self.places, context = self.following()
+        used = np.zeros(len(self.keys), bool)
+        used[context] = True
+        self.contexts, self.context_totals = self.keys[used], self.totals[used]
+        grams = _extend(self.keys[context], self.words[self.codes[self.places]])
+        self.context = (np.cumsum(used) - 1)[context]
         self.level += 1
-        self.context_count = seen
-        self.asked = (self.place >= self.level - 1) & (seen >= STATE_COUNT)
-        used = np.bincount(before[self.asked], minlength=len(self.keys)) > 0
-        self.contexts, self.context = self.keys[used], (np.cumsum(used) - 1)[before[self.asked]]
-        self.gram = _extend(context, self.words[self.codes])
-        grams = self.gram[self.asked]
-        one, self.which = _distinct(grams)
-        self.keys = grams[one]
+        self.one, self.which = _distinct(grams)
+        self.keys = grams[self.one]
         self._take()
 
     def _told(self, states: bool, keys: np.ndarray, kind: type) -> np.ndarray:
@@ -225,8 +243,6 @@ class _Reading:
     def _take(self) -> None:
         told = self._told(False, self.keys, np.uint64) if hasattr(self.row, "replies") else np.zeros(len(self.keys), np.uint64)
         self.totals, self.speaks = (told >> np.uint64(1)).astype(np.int64), (told & np.uint64(1)).astype(bool)
-        self.count = np.zeros(len(self.codes), np.int64)
-        self.count[self.asked] = self.totals[self.which]
 
     def _parts(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Every bucket with the places of its keys."""
@@ -236,7 +252,8 @@ class _Reading:
                 yield int(bucket[part[0]]), part
 
     def ask_counts(self) -> Iterator[tuple]:
-        own = np.bincount(self.which[self.training[self.asked]], minlength=len(self.keys)).astype(np.uint32)
+        training = np.repeat(np.asarray(self.row.training, bool), self.lengths)
+        own = np.bincount(self.which[training[self.places]], minlength=len(self.keys)).astype(np.uint32)
         for bucket, part in self._parts(self.keys):
             yield int(self.row.chunk), False, bucket, pack_hashes(self.keys[part]), pack(own[part]), None
 
@@ -245,11 +262,10 @@ class _Reading:
 
         An n-gram gains the same wherever it stands, so one chunk reports it for all.
         """
-        place, context = np.zeros(len(self.keys), np.int64), np.zeros(len(self.keys), np.int64)
-        place[self.which], context[self.which] = np.flatnonzero(self.asked), self.context
         own = self.speaks & (self.totals > 0)
-        place, context, n = place[own], context[own], self.totals[own]
-        ratio = (n - 1) / (self.context_count[place] - 1) / chance[place]
+        one, n = self.one[own], self.totals[own]
+        context = self.context[one]
+        ratio = (n - 1) / (self.context_totals[context] - 1) / chance[self.places[one]]
         counts = np.bincount(context, n, len(self.contexts)).astype(np.uint64)
         gains = np.empty((len(self.contexts), len(BACKOFF)), np.float32)
         for i, back in enumerate(BACKOFF):
@@ -262,30 +278,29 @@ class _Reading:
 def _read(row, root: Root, buckets: int, level: int) -> tuple[_Reading, np.ndarray]:
     """The chunk at ``level``, and each token's probability under the states known so far."""
     reading = _Reading(row, buckets)
-    chance = (reading.count + 1) / (root.tokens + root.words + 1)
+    chance = ((reading.totals + 1) / (root.tokens + root.words + 1))[reading.codes]
     while reading.level < level:
         reading.deepen()
         state = reading._told(True, reading.contexts, np.uint8)[reading.context]
-        known = np.flatnonzero(reading.asked)[state > 0]
-        back = BACKOFF[state[state > 0] - 1]
-        share = reading.count[known] / reading.context_count[known]
-        chance[known] = (1 - back) * share + back * chance[known]
+        known = np.flatnonzero(state)
+        back, places = BACKOFF[state[known] - 1], reading.places[known]
+        share = reading.totals[reading.which[known]] / reading.context_totals[reading.context[known]]
+        chance[places] = (1 - back) * share + back * chance[places]
     return reading, chance
 
 
-def _ask(rows: Iterator[pd.DataFrame], root: Root | None, buckets: int, level: int) -> Iterator[pd.DataFrame]:
+def _ask(row, root: Root | None, buckets: int, level: int) -> pd.DataFrame:
     """Requests for the counts of ``level`` and, from the counts before it, for the states one word shorter."""
-    for frame in rows:
-        for row in frame.itertuples():
-            if level == 0:
-                asked = list(_Reading(row, buckets).ask_counts())
-            else:
-                reading, chance = _read(row, root, buckets, level - 1)
-                asked = list(reading.ask_states(chance)) if level > 1 else []
-                if level <= SHORT:
-                    reading.deepen()
-                    asked += reading.ask_counts()
-            yield pd.DataFrame(asked, columns=["chunk", "states", "bucket", "keys", "counts", "gains"])
+    if level == 0:
+        asked = list(_Reading(row, buckets).ask_counts())
+    else:
+        reading, chance = _read(row, root, buckets, level - 1)
+        asked = list(reading.ask_states(chance)) if level > 1 else []
+        del chance
+        if level <= SHORT:
+            reading.deepen()
+            asked += reading.ask_counts()
+    return pd.DataFrame(asked, columns=["chunk", "states", "bucket", "keys", "counts", "gains"])
 
 
 def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
@@ -297,14 +312,16 @@ def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
     frame = frame.sort_values("chunk")
     states = bool(frame["states"].iloc[0])
     keys = [unpack_hashes(k) for k in frame["keys"]]
-    distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    first, which = _distinct(np.concatenate(keys))
+    del keys
     counts = np.concatenate([unpack(n, np.uint64 if states else np.uint32) for n in frame["counts"]])
-    totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)
+    totals = np.bincount(which, counts, len(first)).astype(np.uint64)
     if states:
         gains = np.concatenate([unpack(g, np.float32) for g in frame["gains"]]).reshape(-1, len(BACKOFF))
-        best, most = np.zeros(len(distinct), np.uint8), np.full(len(distinct), -np.inf)
+        best, most = np.zeros(len(first), np.uint8), np.full(len(first), -np.inf)
         for i in range(len(BACKOFF)):
-            gain = np.bincount(which[counts > 0], gains[:, i], len(distinct))
+            gain = np.bincount(which[counts > 0], gains[:, i], len(first))
             best[gain > most] = i + 1
             most = np.maximum(most, gain)
         best[(totals == 0) | (most < DIVERGENCE * totals)] = 0
@@ -312,28 +329,25 @@ def _answer(frame: pd.DataFrame, level: int) -> pd.DataFrame:
     else:
         told, found = totals[which] * np.uint64(2), int((totals > 0).sum())
         told[first] += np.uint64(1)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
     out = frame[["chunk", "states", "bucket"]].assign(level=level - states, totals=[pack(t) for t in np.split(told, cuts)])
     once = np.arange(len(out)) == 0
     out["distinct"], out["tokens"] = once * found, once * int(totals.sum())
     return out[["chunk", "states", "level", "bucket", "totals", "distinct", "tokens"]]
 
 
-def _hold(rows: Iterator[pd.DataFrame], root: Root, buckets: int) -> Iterator[pd.DataFrame]:
-    """Every chunk's sums per text under the short contexts, and its tokens that follow a longer frequent one."""
-    for frame in rows:
-        for row in frame.itertuples():
-            at, chance = _read(row, root, buckets, SHORT)
-            own = _Reading(row, buckets)
-            starts = np.cumsum(at.lengths) - at.lengths
-            base = np.log10((own.count + 1) / (root.tokens + root.words + 1))
-            seen = np.concatenate([[0], at.count[:-1]])
-            places = np.flatnonzero((at.place >= SHORT) & (seen >= STATE_COUNT))
-            held = [
-                np.add.reduceat((own.count > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
-                np.add.reduceat(np.log10(chance), starts), places, chance[places],
-            ]
-            yield pd.DataFrame([(row.chunk, *map(pack, held), len(places))], columns=_HELD_COLUMNS)
+def _hold(row, root: Root, buckets: int) -> pd.DataFrame:
+    """The chunk's sums per text under the short contexts, and its tokens that follow a longer frequent one."""
+    reading, chance = _read(row, root, buckets, SHORT)
+    places, _ = reading.following()
+    del reading
+    own = _Reading(row, buckets)
+    starts = np.cumsum(own.lengths) - own.lengths
+    base = np.log10((own.totals + 1) / (root.tokens + root.words + 1))
+    held = [
+        np.add.reduceat((own.totals > 0).astype(np.int64)[own.codes], starts), np.add.reduceat(base[own.codes], starts),
+        np.add.reduceat(np.log10(chance), starts), places, chance[places],
+    ]
+    return pd.DataFrame([(row.chunk, *map(pack, held), len(places))], columns=_HELD_COLUMNS)
 
 
 class _Runs:
@@ -370,13 +384,14 @@ class _Runs:
     def ask(self) -> Iterator[tuple]:
         training = np.asarray(self.row.training, bool)[self.text]
         counts = np.bincount(self.which[training], minlength=len(self.one)).astype(np.uint32)
+        short = (self.tokens >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         for part in np.split(self.order, np.flatnonzero(np.diff(self.bucket[self.order])) + 1):
             one = self.one[part]
             before = np.empty((self.step - 1, len(part)), np.uint32)
+            last, room = self.places[one] - self.length - 1, self.room[one] - self.length - 2
             for i in range(self.step - 1):
-                back = self.length + 2 + i
-                word = self.tokens[np.maximum(self.places[one] + 1 - back, 0)] >> np.uint64(32) | np.uint64(1)
-                before[i] = np.where(self.room[one] >= back, word, 0)  # 0 where the text has no word
+                np.take(short, last - i, mode="clip", out=before[i])
+                before[i][room < i] = 0  # where the text has no word
             told = before.ravel(), self.word[one], counts[part], self.chances[one]
             yield (int(self.row.chunk), int(self.bucket[part[0]]), pack_hashes(self.first[part]), *map(pack, told))
 
@@ -393,58 +408,66 @@ class _Runs:
         return (self.row.chunk, self.row.known, self.row.base, *map(pack, held), int(left.sum()))
 
 
-def _ask_runs(rows: Iterator[pd.DataFrame], length: int, step: int, buckets: int) -> Iterator[pd.DataFrame]:
-    for frame in rows:
-        for row in frame.itertuples():
-            if row.open:
-                asked = _Runs(row, length, step, buckets).ask()
-                yield pd.DataFrame(asked, columns=["chunk", "bucket", "contexts", "before", "words", "counts", "chances"])
+def _ask_runs(row, length: int, step: int, buckets: int) -> pd.DataFrame:
+    asked = _Runs(row, length, step, buckets).ask() if row.open else []
+    return pd.DataFrame(asked, columns=["chunk", "bucket", "contexts", "before", "words", "counts", "chances"])
 
 
-def _take_runs(rows: Iterator[pd.DataFrame], length: int, step: int, buckets: int) -> Iterator[pd.DataFrame]:
-    for frame in rows:
-        for row in frame.itertuples():
-            if row.replies is None:
-                yield pd.DataFrame([[getattr(row, c) for c in _HELD_COLUMNS]], columns=_HELD_COLUMNS)
-            else:
-                yield pd.DataFrame([_Runs(row, length, step, buckets).told()], columns=_HELD_COLUMNS)
+def _take_runs(row, length: int, step: int, buckets: int) -> pd.DataFrame:
+    told = [getattr(row, c) for c in _HELD_COLUMNS] if row.replies is None else _Runs(row, length, step, buckets).told()
+    return pd.DataFrame([told], columns=_HELD_COLUMNS)
 
 
 def grow(context: np.ndarray, before: np.ndarray, word: np.ndarray, counts: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability after its context has grown by the rows of ``before``, and whether it can grow further.
 
-    ``context`` is the hash of the first context to test.  A longer context
-    gains only from words that follow at least twice, and from each at most
-    what its probability lacks of one.  Where that is below ``DIVERGENCE`` for
-    all of them, no longer context can be a state.
+    ``context`` is the hash of the first context to test.  A context is known
+    by the first of its runs.  One that grows without parting from any run
+    is tested again only if it has just become a state, as nothing else changes its gain.
+
+    A longer context gains only from words that follow at least twice, and from
+    each at most what its probability lacks of one.  Where that is below
+    ``DIVERGENCE`` for all of them, no longer context can be a state.
     """
     chance, own = chance.copy(), np.arange(len(context))
+    one, which = _distinct(context)
+    of, untried = one[which], np.ones(len(context), bool)
     for i in range(len(before) + 1):
+        keys = of.astype(np.uint64)
         if i:
             further = before[i - 1][own]
-            own, context = own[further > 0], _extend(context[further > 0], further[further > 0].astype(np.uint64))
-        _, of = _distinct(context)
-        frequent = np.bincount(of, counts[own])[of] >= STATE_COUNT if len(own) else np.zeros(0, bool)
-        own, context, of = own[frequent], context[frequent], of[frequent]
-        if not len(own):
-            break
-        one, gram = _distinct(_extend(context, word[own]))
-        total = np.maximum(np.bincount(of, counts[own]), 1)
-        n, of_gram, before_it = np.bincount(gram, counts[own]), of[one], chance[own[one]]
-        learnt = n > 0
-        ratio = (n[learnt] - 1) / (total[of_gram[learnt]] - 1) / before_it[learnt]
-        gains = np.stack([np.bincount(of_gram[learnt], n[learnt] * np.log((1 - b) * ratio + b), len(total)) for b in BACKOFF])
-        back = BACKOFF[gains.argmax(axis=0)][of_gram]
-        state = (gains.max(axis=0) >= DIVERGENCE * total)[of_gram]
-        now = np.where(state, (1 - back) * n / total[of_gram] + back * before_it, before_it)
-        chance[own] = now[gram]
-        can_gain = np.bincount(of_gram, (n > 1) & (now < np.exp(-DIVERGENCE)), len(total)) > 0
-        own, context = own[can_gain[of]], context[can_gain[of]]
+            untried[of[further != before[i - 1][of]]] = True
+            own, of, further = own[further > 0], of[further > 0], further[further > 0]
+            keys = of.astype(np.uint64) << np.uint64(32) | further
+        again = untried[of]
+        if not again.any():
+            continue
+        rest, tried = (own[~again], of[~again]), own[again]
+        one, which = _distinct(keys[again])
+        frequent = np.bincount(which, counts[tried], len(one)) >= STATE_COUNT
+        first, tried, which = tried[one[frequent]], tried[frequent[which]], (np.cumsum(frequent) - 1)[which[frequent[which]]]
+        can_gain, untried[first] = _test(which, word[tried], counts[tried], chance, tried, len(first))
+        left = can_gain[which]
+        own, of = np.append(rest[0], tried[left]), np.append(rest[1], first[which[left]])
     left = np.zeros(len(chance), bool)
     left[own] = True
     return chance, left
 
 
+def _test(of: np.ndarray, word: np.ndarray, counts: np.ndarray, chance: np.ndarray, own: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every context whether a longer one can gain, and whether it is a state itself; states change ``chance`` at ``own``."""
+    one, gram = _distinct(_extend(of.astype(np.uint64), word))
+    total = np.bincount(of, counts, contexts)
+    n, of_gram, before_it = np.bincount(gram, counts, len(one)), of[one], chance[own[one]]
+    learnt = n > 0
+    ratio = (n[learnt] - 1) / (total[of_gram[learnt]] - 1) / before_it[learnt]
+    gains = np.stack([np.bincount(of_gram[learnt], n[learnt] * np.log((1 - b) * ratio + b), contexts) for b in BACKOFF])
+    back, state = BACKOFF[gains.argmax(axis=0)][of_gram], gains.max(axis=0) >= DIVERGENCE * total
+    now = np.where(state[of_gram], (1 - back) * n / total[of_gram] + back * before_it, before_it)
+    chance[own] = now[gram]
+    return np.bincount(of_gram, (n > 1) & (now < np.exp(-DIVERGENCE)), contexts) > 0, state
+
+
 def _grow_runs(frame: pd.DataFrame, step: int) -> pd.DataFrame:
     """The runs of one bucket, which holds all runs that end alike, for every chunk that asked."""
     context = np.concatenate([unpack_hashes(c) for c in frame["contexts"]])
@@ -459,20 +482,18 @@ def _grow_runs(frame: pd.DataFrame, step: int) -> pd.DataFrame:
     return frame[["chunk", "bucket"]].assign(**told)
 
 
-def _scores(rows: Iterator[pd.DataFrame], root: Root) -> Iterator[pd.DataFrame]:
-    for frame in rows:
-        for row in frame.itertuples():
-            yield pd.DataFrame(
-                {
-                    "doc_id": pd.array(list(row.docs), dtype="Int64"),
-                    "held_out": ~np.asarray(row.training, bool),
-                    "n_tokens": np.asarray(row.lengths),
-                    "n_known": unpack(row.known, np.int64),
-                    "train_tokens": root.tokens,
-                    "base_score": unpack(row.base, np.float64),
-                    "score": unpack(row.score, np.float64),
-                }
-            )
+def _scores(row, root: Root) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "doc_id": pd.array(list(row.docs), dtype="Int64"),
+            "held_out": ~np.asarray(row.training, bool),
+            "n_tokens": np.asarray(row.lengths),
+            "n_known": unpack(row.known, np.int64),
+            "train_tokens": root.tokens,
+            "base_score": unpack(row.base, np.float64),
+            "score": unpack(row.score, np.float64),
+        }
+    )
 
 
 def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -508,7 +529,7 @@ def _score(docs: DataFrame, held_out: str) -> DataFrame:
         def answer(requests: pd.DataFrame) -> pd.DataFrame:
             return _answer(requests, level)
 
-        asked = asking.mapInPandas(partial(_ask, root=root, buckets=buckets, level=level), _REQUEST)
+        asked = asking.mapInPandas(partial(_each, work=partial(_ask, root=root, buckets=buckets, level=level)), _REQUEST)
         return stage(asked.groupBy("states", "bucket").applyInPandas(answer, _REPLY))
 
     replies = [answered(chunks, None, 0)]
@@ -516,7 +537,7 @@ def _score(docs: DataFrame, held_out: str) -> DataFrame:
     root = Root(int(learnt or 0), int(words or 0))
     for level in range(1, SHORT + 2):  # the states of a level are known once its n-grams are counted
         replies.append(answered(informed(replies), root, level))
-    held = stage(informed(replies).mapInPandas(partial(_hold, root=root, buckets=buckets), _HELD))
+    held = stage(informed(replies).mapInPandas(partial(_each, work=partial(_hold, root=root, buckets=buckets)), _HELD))
     length, step = SHORT, FIRST_RUN
     while left := held.agg(F.sum("open")).first()[0]:
         held = _longer(chunks, held, length, step, buckets)
@@ -524,7 +545,7 @@ def _score(docs: DataFrame, held_out: str) -> DataFrame:
         step = min(4 * length, buckets * RUN_WORDS // left + 1)
     scored = stage(
         chunks.join(held.hint("merge"), "chunk").mapInPandas(
-            partial(_scores, root=root),
+            partial(_each, work=partial(_scores, root=root)),
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         )
     )
@@ -540,6 +561,6 @@ def _longer(chunks: DataFrame, held: DataFrame, length: int, step: int, buckets:
 
     sizes = {"length": length, "step": step, "buckets": buckets}
     both = chunks.join(held.hint("merge"), "chunk")
-    grown = stage(both.mapInPandas(partial(_ask_runs, **sizes), _RUNS).groupBy("bucket").applyInPandas(grow_runs, _GROWN))
+    grown = stage(both.mapInPandas(partial(_each, work=partial(_ask_runs, **sizes)), _RUNS).groupBy("bucket").applyInPandas(grow_runs, _GROWN))
     told = grown.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "chances", "open")).alias("replies"))
-    return stage(both.join(told.hint("merge"), "chunk", "left").mapInPandas(partial(_take_runs, **sizes), _HELD))
+    return stage(both.join(told.hint("merge"), "chunk", "left").mapInPandas(partial(_each, work=partial(_take_runs, **sizes)), _HELD))

@@ -31,7 +31,7 @@ def words_of(texts: pa.Array) -> Words:
     found = lists.flatten().dictionary_encode()
     code = found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-    distinct = found.dictionary.to_pylist()
+    distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()  # ten times as fast as to_pylist
     if "" in distinct:  # white space at either end of a text
         filled = code != distinct.index("")
         text, code = text[filled], code[filled]
